@@ -10,7 +10,7 @@ Two solvers are offered:
 * :func:`fit_least_squares`: preconditioned conjugate gradients to the exact
   minimiser (the one-hot columns are collinear, so the weights are one of
   many minimisers; the fitted values are unique);
-* :func:`fit_scheduled_descent`: a fixed number of diagonally scaled gradient
+* :func:`fit_scheduled_descent_grid`: a fixed number of diagonally scaled gradient
   steps with the inverse-scaling schedule ``eta0 / t ** power_t``, the
   iteration budget and step schedule that the tuning grid searches over.
 """
@@ -30,9 +30,11 @@ INTERCEPT = "(intercept)"
 
 
 def _normal_matvec(pat: Patterns, w: np.ndarray) -> np.ndarray:
-    k = pat.idx.shape[1]
     v = pat.count * pat.predict(w)
-    return np.bincount(pat.idx.ravel(), weights=np.repeat(v, k), minlength=pat.width)
+    out = np.zeros(pat.width)
+    for j in range(pat.idx.shape[1]):
+        out += np.bincount(pat.idx[:, j], weights=v, minlength=pat.width)
+    return out
 
 
 def _normal_rhs(pat: Patterns) -> tuple[np.ndarray, np.ndarray]:
@@ -74,25 +76,47 @@ def fit_least_squares(pat: Patterns, tol: float = 1e-12, max_iter: int = 20_000)
     return w
 
 
-def fit_scheduled_descent(
-    pat: Patterns, n_iter: int, eta0: float, power_t: float, snapshots=()
-) -> dict[int, np.ndarray]:
-    """Diagonally scaled gradient descent with step ``eta0 / t ** power_t``.
+def fit_scheduled_descent_grid(
+    pat: Patterns, n_iter: int, schedules, snapshots=()
+) -> dict[tuple, np.ndarray]:
+    """Diagonally scaled gradient descent with step ``eta0 / t ** power_t``,
+    for several (eta0, power_t) schedules at once.
 
-    Returns the weights after ``n_iter`` steps and after every step count in
-    ``snapshots``, so one run serves several iteration budgets.
+    All schedules advance together, and the weights are kept after ``n_iter``
+    and every step count in ``snapshots``: the result maps
+    (eta0, power_t, steps) to weights.
     """
+    schedules = list(schedules)
     b, d = _normal_rhs(pat)
     inv_d = np.where(d > 0, 1.0 / np.where(d > 0, d, 1.0), 0.0)
-    w = np.zeros(pat.width)
+    n_s, width = len(schedules), pat.width
+    # Slot indices offset per schedule, so one bincount serves all schedules.
+    offsets = (np.arange(n_s) * width)[:, None]
+    slots = [(offsets + pat.idx[:, j][None, :]).ravel() for j in range(pat.idx.shape[1])]
+    eta0 = np.array([e for e, _ in schedules])
+    power = np.array([p for _, p in schedules])
+    w = np.zeros(n_s * width)
+    scale = np.tile(inv_d, n_s)
+    rhs = np.tile(b, n_s)
+    count = np.tile(pat.count, n_s)
+    pad = (np.arange(n_s) + 1) * width - 1
     keep = set(snapshots) | {n_iter}
     out = {}
     for t in range(1, n_iter + 1):
-        grad = _normal_matvec(pat, w) - b
-        w = w - (eta0 / t**power_t) * inv_d * grad
-        w[-1] = 0.0
+        xw = w[slots[0]]
+        for col in slots[1:]:
+            xw = xw + w[col]
+        v = xw * count
+        grad = np.bincount(slots[0], weights=v, minlength=n_s * width)
+        for col in slots[1:]:
+            grad += np.bincount(col, weights=v, minlength=n_s * width)
+        grad -= rhs
+        grad *= scale
+        w.reshape(n_s, width)[:] -= (eta0 / t**power)[:, None] * grad.reshape(n_s, width)
+        w[pad] = 0.0
         if t in keep:
-            out[t] = w.copy()
+            for j, (e, p) in enumerate(schedules):
+                out[(e, p, t)] = w[j * width:(j + 1) * width].copy()
     return out
 
 

@@ -1,5 +1,12 @@
 """One regression tree over the categorical templates (pyspark.ml).
 
+Training rows are first grouped by (template values, label) and weighted by
+their row count: the tree learner sees each distinct point once, so after
+one aggregation its cost depends on the grid and the label range, not on the
+number of rows. With weights, Spark's split gains, leaf means and node
+variances equal those over the rows, and the leaf-size rule becomes a weight
+rule: a child must hold at least ``min_leaf`` rows of weight.
+
 The tree is a random forest of one tree without bootstrap, which gives
 Spark's tree learner per-split feature subsampling. Each template is one
 categorical feature indexed on the training rows (unseen values go to an
@@ -66,27 +73,33 @@ def fit_tree(
     """Fit one tree on the template columns of ``train``."""
     templates = tuple(templates)
     ix_cols = [f"_ix_{t}" for t in templates]
+    grouped = train.groupBy(*templates, F.col(label).cast("double").alias("_label")).agg(
+        F.count(F.lit(1)).cast("double").alias("_weight")
+    ).persist()
+    total = grouped.agg(F.sum("_weight")).first()[0] or 1.0
     indexer = StringIndexer(
         inputCols=list(templates), outputCols=ix_cols, handleInvalid="keep", stringOrderType="alphabetAsc"
-    )
-    fitted_indexer = indexer.fit(train)
-    arity = max(len(labels) for labels in fitted_indexer.labelsArray) + 1
+    ).fit(grouped)
+    arity = max(len(labels) for labels in indexer.labelsArray) + 1
     assembler = VectorAssembler(inputCols=ix_cols, outputCol="features")
     forest = RandomForestRegressor(
         featuresCol="features",
         labelCol="_label",
+        weightCol="_weight",
         numTrees=1,
         bootstrap=False,
         featureSubsetStrategy=feature_share,
-        minInstancesPerNode=min_leaf,
         maxDepth=min(int(max_depth), SPARK_MAX_DEPTH),
         maxBins=max(32, arity),
+        minInstancesPerNode=1,
+        # Weights are whole row counts, so "at least min_leaf - 0.5" means "at least min_leaf".
+        minWeightFractionPerNode=min(max(min_leaf - 0.5, 0.0) / total, 0.4999),
         maxMemoryInMB=1024,
         cacheNodeIds=True,
         seed=seed,
     )
-    data = train.withColumn("_label", F.col(label).cast("double"))
-    model = Pipeline(stages=[fitted_indexer, assembler, forest]).fit(data)
+    model = Pipeline(stages=[indexer, assembler, forest]).fit(grouped)
+    grouped.unpersist()
     return TreeFit(model, templates)
 
 
@@ -128,7 +141,7 @@ def tree_nodes(spark: SparkSession, fit: TreeFit, folder: str) -> DataFrame:
         is_leaf.alias("is_leaf"),
         F.when(~is_leaf, F.element_at(names, feature + 1)).alias("split_feature"),
         F.when(~is_leaf, rule).alias("split_rule"),
-        F.col("rawCount").alias("row_count"),
+        F.col("impurityStats")[0].cast("long").alias("row_count"),
         F.col("impurity"),
         F.col("prediction"),
     )
