@@ -19,6 +19,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_source(data_dir: str, name: str) -> str:
+    """A file-stream source path matching exactly one table's Parquet file.
+
+    Stream sources take directories or globs; the bracket turns the file
+    name into a glob that matches only itself.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_trips(spark, table_path(data_dir, TRIPS))
 

@@ -35,6 +35,7 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("schema", T.StringType()),
         T.StructField("partition_by", T.StringType()),
         T.StructField("rows", T.LongType()),
+        T.StructField("tag", T.StringType()),
     ]
 )
 
@@ -59,8 +60,12 @@ def commits(spark: SparkSession, path: str) -> list[dict]:
     return sorted((r.asDict() for r in rows), key=lambda r: r["version"])
 
 
-def replace_table(df: DataFrame, path: str, partition_by: str | None = None) -> str:
-    """Atomically replace the table at ``path`` with ``df``; return the version."""
+def replace_table(df: DataFrame, path: str, partition_by: str | None = None, tag: str | None = None) -> str:
+    """Atomically replace the table at ``path`` with ``df``; return the version.
+
+    ``tag`` is stored with the commit, e.g. to record which input batch the
+    version includes (see :func:`latest_commit`).
+    """
     version = _new_version()
     writer = df.write.mode("errorifexists")
     if partition_by:
@@ -70,11 +75,17 @@ def replace_table(df: DataFrame, path: str, partition_by: str | None = None) ->
     _append_commit(
         df.sparkSession,
         path,
-        {"version": version, "scope": WHOLE_TABLE, "schema": df.schema.json(), "partition_by": partition_by, "rows": rows},
+        {"version": version, "scope": WHOLE_TABLE, "schema": df.schema.json(), "partition_by": partition_by, "rows": rows, "tag": tag},
     )
     return version
 
 
+def latest_commit(spark: SparkSession, path: str) -> dict | None:
+    """The newest whole-table commit record at ``path``, or None."""
+    log = [c for c in commits(spark, path) if c["scope"] == WHOLE_TABLE]
+    return log[-1] if log else None
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The newest committed snapshot of the table at ``path``."""
     log = [c for c in commits(spark, path) if c["scope"] == WHOLE_TABLE]
