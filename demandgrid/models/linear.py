@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandgrid.models.patterns import Patterns
+from demandgrid.operators.encode import Vocabulary
 from demandgrid.session import BROADCAST_ROW_LIMIT
 
 INTERCEPT = "(intercept)"
@@ -148,13 +149,13 @@ class LinearModel:
         One broadcast lookup per template, so scoring shuffles no rows.
         """
         spark = features.sparkSession
+        lookup = Vocabulary(self.templates, self.tokens).lookup_frame(spark, self.weights, "double")
         df = features
         parts = []
         for k, t in enumerate(self.templates):
-            prefix = f"{t}="
-            rows = [(tok[len(prefix):], float(self.weights[i])) for i, tok in enumerate(self.tokens) if tok.startswith(prefix)]
-            lookup = spark.createDataFrame(rows, f"`{t}` string, _w{k} double")
-            df = df.join(F.broadcast(lookup) if len(rows) <= BROADCAST_ROW_LIMIT else lookup, t, "left")
+            n = sum(1 for tok in self.tokens if tok.startswith(f"{t}="))
+            part = lookup.where(F.col("template") == t).select(F.col("value").alias(t), F.col("entry").alias(f"_w{k}"))
+            df = df.join(F.broadcast(part) if n <= BROADCAST_ROW_LIMIT else part, t, "left")
             parts.append(F.coalesce(F.col(f"_w{k}"), F.lit(0.0)))
         total = F.lit(self.intercept)
         for p in parts:

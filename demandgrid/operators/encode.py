@@ -82,6 +82,17 @@ class Vocabulary:
         prefix = f"{template}="
         return [(t[len(prefix):], i) for i, t in enumerate(self.tokens) if t.startswith(prefix)]
 
+    def lookup_frame(self, spark: SparkSession, values=None, value_type: str = "int") -> DataFrame:
+        """(template, value, entry) for every token, built in one transfer.
+
+        ``entry`` is the token's index, or ``values[index]`` when given.
+        """
+        rows = []
+        for i, tok in enumerate(self.tokens):
+            name, _, value = tok.partition("=")
+            rows.append((name, value, i if values is None else float(values[i])))
+        return spark.createDataFrame(rows, f"template string, value string, entry {value_type}")
+
 
 def fit_vocabulary(train_features: DataFrame, templates) -> Vocabulary:
     """Distinct tokens of the training rows, in byte order."""
@@ -100,13 +111,14 @@ def fit_vocabulary(train_features: DataFrame, templates) -> Vocabulary:
 def with_indices(features: DataFrame, vocab: Vocabulary, out: str = "indices") -> DataFrame:
     """Add the ascending vocabulary indices of each row's tokens."""
     spark = features.sparkSession
+    lookup = vocab.lookup_frame(spark)
     df = features
     idx_cols = []
     for k, t in enumerate(vocab.templates):
-        rows = vocab.template_values(t)
-        lookup = spark.createDataFrame(rows, f"`{t}` string, _ix{k} int")
+        n = len(vocab.template_values(t))
+        part = lookup.where(F.col("template") == t).select(F.col("value").alias(t), F.col("entry").alias(f"_ix{k}"))
         # The lookup's size is known here; beyond the limit Spark picks a shuffle join.
-        df = df.join(F.broadcast(lookup) if len(rows) <= BROADCAST_ROW_LIMIT else lookup, t, "left")
+        df = df.join(F.broadcast(part) if n <= BROADCAST_ROW_LIMIT else part, t, "left")
         idx_cols.append(F.col(f"_ix{k}"))
     arr = F.array_sort(F.filter(F.array(*idx_cols), lambda x: x.isNotNull()))
     return df.withColumn(out, arr).drop(*[f"_ix{k}" for k in range(len(vocab.templates))])

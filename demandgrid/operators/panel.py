@@ -155,10 +155,12 @@ class PanelBuild:
 
 def build_panel(trips: DataFrame, threshold: int = SPARSE_ZONE_THRESHOLD, box: Box = STUDY_BOX) -> PanelBuild:
     """Run the whole build. The hourly counts are materialised once, since the
-    zone totals, the kept hours and the zero-fill all read them."""
+    zone totals, the kept hours and the zero-fill all read them; so is the
+    finished panel."""
     counts = cut_lineage(hourly_zone_counts(trips, box))
     zone_ids = kept_zone_ids(counts, threshold, box)
-    panel = zero_filled_panel(counts, zone_ids)
+    # The panel is cell-sized and read by many later passes, so it is materialised once.
+    panel = cut_lineage(zero_filled_panel(counts, zone_ids))
     return PanelBuild(counts=counts, zone_ids=zone_ids, panel=panel, threshold=threshold)
 
 

@@ -6,6 +6,7 @@ import tempfile
 import time
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,7 +54,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     :func:`demandgrid.operators.ids.dense_row_ids` relies on.
     """
     work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Writing a checkpoint recomputes its input unless it is cached first.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def join_small(
