@@ -168,23 +168,27 @@ def trip_filter_summary(trips: DataFrame, threshold: int = SPARSE_ZONE_THRESHOLD
     """How many trips were read, lacked fields, fell outside the box, were
     counted, fell in sparse zones and reached the panel: one row.
 
-    One pass over the trips with conditional counts, plus the zone totals.
+    One pass over the trips, grouped by zone (null for uncounted trips), so
+    at most one row per box cell plus one crosses the shuffle; the zone
+    totals that decide sparseness come out of the same aggregation.
     """
     ts, lat, lon = F.col("pickup_datetime"), F.col("pickup_latitude"), F.col("pickup_longitude")
     missing = ts.isNull() | lat.isNull() | lon.isNull()
     inside = in_box(lat, lon, box)
-    tally = trips.select(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(missing).alias("rows_missing"),
-        F.count_if(~missing & ~inside).alias("rows_outside"),
-        F.count_if(~missing & inside).alias("rows_counted"),
-    )
-    sparse = sparse_zones(hourly_zone_counts(trips, box), threshold).select(
-        *[F.lit(0).cast("long").alias(c) for c in ("rows_read", "rows_missing", "rows_outside", "rows_counted")],
-        F.col("total_pickups").alias("rows_in_sparse_zones"),
-    )
-    both = tally.withColumn("rows_in_sparse_zones", F.lit(0).cast("long")).unionByName(sparse)
-    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in both.columns]
-    return both.agg(*sums).withColumn(
-        "rows_in_panel", F.col("rows_counted") - F.col("rows_in_sparse_zones")
+    per_zone = trips.groupBy(F.when(~missing & inside, zone_id(lat, lon)).alias("zone_id")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(missing).alias("m"),
+        F.count_if(~missing & ~inside).alias("o"),
     )
+    counted = F.col("zone_id").isNotNull()
+
+    def total(c):
+        return F.coalesce(F.sum(c), F.lit(0)).cast("long")
+
+    return per_zone.agg(
+        total(F.col("n")).alias("rows_read"),
+        total(F.col("m")).alias("rows_missing"),
+        total(F.col("o")).alias("rows_outside"),
+        total(F.when(counted, F.col("n"))).alias("rows_counted"),
+        total(F.when(counted & (F.col("n") < threshold), F.col("n"))).alias("rows_in_sparse_zones"),
+    ).withColumn("rows_in_panel", F.col("rows_counted") - F.col("rows_in_sparse_zones"))
