@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from demandgrid.session import ship_package
+
 EPOCHS = 3
 MAX_HIDDEN = 64
 REPLICAS = 8
@@ -102,6 +104,7 @@ def train_network(
 ) -> tuple[Network, list]:
     """Train on rows with vocabulary index arrays; returns the net and each epoch's training error."""
     spark = rows.sparkSession
+    ship_package(spark)
     hidden = min(max(1, int(size * multiplier)), max_hidden)
     rng = np.random.default_rng(seed)
     net = Network(
@@ -148,6 +151,7 @@ def train_network(
 def predict_network(net: Network, rows: DataFrame, size: int, indices: str = "indices", out: str = "raw_prediction") -> DataFrame:
     """Add unfloored predictions, computed on executors in Arrow batches."""
     spark = rows.sparkSession
+    ship_package(spark)
     weights = spark.sparkContext.broadcast(net.flat())
     hidden = net.b1.shape[0]
     schema = T.StructType(rows.schema.fields + [T.StructField(out, T.DoubleType())])

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from demandgrid.session import ship_package
+
 KERNELS = ("linear", "rbf", "poly", "sigmoid")
 LANDMARKS = 200
 LANDMARK_SEED = 5
@@ -157,6 +159,7 @@ class SvrModel:
 
     def predict(self, rows: DataFrame, indices: str = "indices", out: str = "raw_prediction") -> DataFrame:
         """Add unfloored predictions, computed on executors in Arrow batches."""
+        ship_package(rows.sparkSession)
         model = self
         keep = [c for c in rows.columns]
         schema = T.StructType(rows.select(*keep).schema.fields + [T.StructField(out, T.DoubleType())])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import time
 import uuid
@@ -13,6 +15,27 @@ from pyspark.sql import functions as F
 #: Largest row count a side may have to be broadcast by :func:`join_small`.
 BROADCAST_ROW_LIMIT = 2_000_000
 
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, as ``--py-files`` would.
+
+    Jobs that run Python inside tasks (``mapInPandas``) call this once per
+    SparkContext; the package is zipped and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="demandgrid-pyfiles-")
+    archive = shutil.make_archive(
+        os.path.join(folder, "demandgrid"), "zip", root_dir=os.path.dirname(package_dir), base_dir="demandgrid"
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
+
 
 def work_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
