@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Largest number of distinct patterns collected to the driver.
-MAX_PATTERNS = 5_000_000
+MAX_PATTERNS = 2_000_000
 
 
 @dataclass

@@ -110,7 +110,7 @@ class WeightedPoints:
     weight: np.ndarray
 
 
-def collect_points(rows: DataFrame, indices: str = "indices", label: str = "num_pickups", limit: int = 5_000_000) -> WeightedPoints:
+def collect_points(rows: DataFrame, indices: str = "indices", label: str = "num_pickups", limit: int = 2_000_000) -> WeightedPoints:
     grouped = rows.groupBy(indices, F.col(label).cast("double").alias("_y")).agg(F.count(F.lit(1)).alias("_n"))
     pdf = grouped.limit(limit + 1).toPandas()
     if len(pdf) > limit:

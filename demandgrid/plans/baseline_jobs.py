@@ -48,6 +48,12 @@ SELECT id, zone_id, start_datetime, num_pickups, prediction, abs(num_pickups - p
 """
 ZONE_MEAN_BASELINE_EXPERIMENT_SQL = PANEL_CTES + _mean_prediction_sql("zone_id") + _scores_sql("baseline")
 ZONE_HOUR_BASELINE_EXPERIMENT_SQL = PANEL_CTES + _mean_prediction_sql("zone_id, hour") + _scores_sql("betterbaseline")
+PREDICTION_ERROR_BY_ZONE_SQL = PANEL_CTES + _mean_prediction_sql("zone_id, hour") + """
+SELECT zone_id, CAST(count(*) AS BIGINT) AS test_rows, avg(abs(num_pickups - prediction)) AS mae,
+       sqrt(avg((num_pickups - prediction) * (num_pickups - prediction))) AS rmsd,
+       avg(CAST(num_pickups AS DOUBLE)) AS mean_pickups, avg(prediction) AS mean_prediction
+FROM pred GROUP BY zone_id
+"""
 EXPORT_ZONE_HOUR_BASELINE_EXPERIMENT_SQL = """
 WITH panel AS (
   SELECT CAST(row_number() OVER (ORDER BY start_datetime, zone_id, num_pickups) AS BIGINT) AS id,
@@ -126,3 +132,18 @@ def sample_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
         .limit(SAMPLE_SIZE)
         .select("id", "num_pickups", "prediction")
     )
+
+
+def prediction_error_by_zone_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone: test rows, MAE and RMSD of the zone-and-hour baseline, with the
+    mean true and predicted pickups; the table behind a map of where the
+    usual-demand forecast misses."""
+    predictions = zone_hour_mean_predictions(inputs.panel(spark, data_dir))
+    err = F.col("num_pickups") - F.col("prediction")
+    return predictions.groupBy("zone_id").agg(
+        F.count(F.lit(1)).alias("test_rows"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.sqrt(F.avg(err * err)).alias("rmsd"),
+        F.avg(F.col("num_pickups").cast("double")).alias("mean_pickups"),
+        F.avg("prediction").alias("mean_prediction"),
+    )

@@ -42,6 +42,7 @@ CASES = {
         B.export_zone_hour_baseline_experiment_job,
         B.EXPORT_ZONE_HOUR_BASELINE_EXPERIMENT_SQL,
     ),
+    "prediction_error_by_zone": (B.prediction_error_by_zone_job, B.PREDICTION_ERROR_BY_ZONE_SQL),
     "load_daily_weather": (FJ.load_daily_weather_job, FJ.LOAD_DAILY_WEATHER_SQL),
     "load_hourly_weather": (FJ.load_hourly_weather_job, FJ.LOAD_HOURLY_WEATHER_SQL),
     "panel_hourly_rain": (FJ.panel_hourly_rain_job, FJ.PANEL_HOURLY_RAIN_SQL),
