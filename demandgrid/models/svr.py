@@ -9,14 +9,20 @@ the map is cheap. A linear epsilon-SVR is then fitted in that feature space:
     minimise  1/2 |w|^2 + C * sum_i max(0, |y_i - phi_i . w - b| - epsilon)
 
 Rows with the same token set and label are one weighted point, so Spark
-groups them first and the solver sees a number of points bounded by the
-grid and the label range. The loss is smoothed over a band of width
-``epsilon / 10`` (or 0.01) around its kink and minimised with Adam.
-Scoring runs on executors with ``mapInPandas``, in Arrow batches.
+groups them first. The points stay distributed: each partition (about
+``POINTS_PER_PARTITION`` points) minimises its share of the objective, with
+the penalty and label scale of the whole set, and Spark averages the
+partitions' weights by row count (parameter mixing; with one partition this
+is the full-batch fit). The loss is smoothed over a band of width
+``epsilon / 10`` (or 0.01) around its kink and minimised with Adam. A grid
+of (C, epsilon) settings is fitted in one pass over the points, and
+validation scores come from per-partition sums. Scoring runs on executors
+with ``mapInPandas``, in Arrow batches.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -101,41 +107,99 @@ def pick_landmarks(rows: DataFrame, indices: str = "indices", m: int = LANDMARKS
     return [list(r[indices]) for r in chosen]
 
 
-@dataclass
-class WeightedPoints:
-    """Distinct (token set, label) points with row counts."""
-
-    sets: list
-    y: np.ndarray
-    weight: np.ndarray
+#: Distinct points per training partition. Each partition fits on its own
+#: points and the fits are averaged, so the partition count grows with the
+#: number of points and no task or driver ever holds all of them.
+POINTS_PER_PARTITION = 50_000
+#: Smaller sets are still spread over the cluster's task slots, as long as
+#: each partition keeps at least this many points.
+MIN_POINTS_PER_PARTITION = 2_000
 
 
-def collect_points(rows: DataFrame, indices: str = "indices", label: str = "num_pickups", limit: int = 2_000_000) -> WeightedPoints:
-    grouped = rows.groupBy(indices, F.col(label).cast("double").alias("_y")).agg(F.count(F.lit(1)).alias("_n"))
-    pdf = grouped.limit(limit + 1).toPandas()
-    if len(pdf) > limit:
-        raise ValueError(f"more than {limit} distinct points")
-    return WeightedPoints([list(x) for x in pdf[indices]], pdf["_y"].to_numpy(float), pdf["_n"].to_numpy(float))
+@dataclass
+class PointSet:
+    """Distinct (token set, label) points with row counts, spread over
+    partitions of about ``POINTS_PER_PARTITION`` points and persisted, with the
+    totals every partition's fit shares."""
+
+    frame: DataFrame
+    rows: float
+    mean_y: float
+    rms_y: float
+
+    @property
+    def sst(self) -> float:
+        """Total sum of squares of the labels around their mean, over rows."""
+        return max(self.rows * (self.rms_y**2 - self.mean_y**2), 0.0)
+
+    def release(self) -> None:
+        self.frame.unpersist()
+
+
+def point_set(
+    rows: DataFrame,
+    indices: str = "indices",
+    label: str = "num_pickups",
+    per_partition: int = POINTS_PER_PARTITION,
+    min_per_partition: int = MIN_POINTS_PER_PARTITION,
+) -> PointSet:
+    """Group ``rows`` into weighted points; a partial aggregate runs before the shuffle."""
+    grouped = (
+        rows.groupBy(F.col(indices).alias("indices"), F.col(label).cast("double").alias("y"))
+        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
+        .persist()
+    )
+    w, y = F.col("weight"), F.col("y")
+    t = grouped.agg(
+        F.count(F.lit(1)).alias("points"), F.sum(w).alias("n"), F.sum(w * y).alias("sy"), F.sum(w * y * y).alias("syy")
+    ).first()
+    n = float(t.n or 0.0)
+    points = int(t.points or 0)
+    slots = rows.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, math.ceil(points / per_partition), min(slots, points // max(min_per_partition, 1)))
+    frame = grouped.repartition(parts, "indices", "y").persist()
+    frame.count()
+    grouped.unpersist()
+    mean = float(t.sy) / n if n else 0.0
+    rms = math.sqrt(float(t.syy) / n) if n else 0.0
+    return PointSet(frame, n, mean, rms)
 
 
 def fit_linear_svr(
-    phi: np.ndarray, y: np.ndarray, weight: np.ndarray, c: float, epsilon: float, steps: int = 400, lr: float = 0.05
+    phi: np.ndarray,
+    y: np.ndarray,
+    weight: np.ndarray,
+    c: float,
+    epsilon: float,
+    total: tuple[float, float, float] | None = None,
+    steps: int = 400,
+    lr: float = 0.05,
 ):
-    """(w, b) of a smoothed epsilon-insensitive linear SVR on weighted points."""
-    n = float(weight.sum())
-    scale = max(float(np.sqrt(np.average(y * y, weights=weight))), 1e-9)
+    """(w, b) of a smoothed epsilon-insensitive linear SVR on weighted points.
+
+    ``total`` is (rows, mean label, RMS label) of the whole point set when
+    these points are one partition of it: the penalty, label scale and
+    starting intercept then come from the whole set, and the data term is the
+    partition's mean loss, so averaging the partitions' fits approximates the
+    fit on all points (and equals it for a single partition).
+    """
+    n_local = float(weight.sum())
+    if total is None:
+        total = (n_local, float(np.average(y, weights=weight)), float(np.sqrt(np.average(y * y, weights=weight))))
+    n, mean_y, rms_y = total
+    scale = max(rms_y, 1e-9)
     ys, eps = y / scale, epsilon / scale
     band = max(eps / 10.0, 0.01)
     lam = 1.0 / (c * n)
     w = np.zeros(phi.shape[1])
-    b = float(np.average(ys, weights=weight))
+    b = mean_y / scale
     m_w, v_w, m_b, v_b = np.zeros_like(w), np.zeros_like(w), 0.0, 0.0
     for t in range(1, steps + 1):
         r = ys - phi @ w - b
         excess = np.abs(r) - eps
         # Derivative of the smoothed loss with respect to the residual.
         g_r = np.where(excess <= 0, 0.0, np.where(excess < band, excess / band, 1.0)) * np.sign(r)
-        coef = -weight * g_r / n
+        coef = -weight * g_r / n_local
         g_w = phi.T @ coef + lam * w
         g_b = float(coef.sum())
         m_w = 0.9 * m_w + 0.1 * g_w
@@ -148,6 +212,82 @@ def fit_linear_svr(
     return w * scale, b * scale
 
 
+def _partition_points(batches):
+    """One partition's points as (token sets, labels, weights); None if empty."""
+    frames = [pdf for pdf in batches if len(pdf)]
+    if not frames:
+        return None
+    pdf = pd.concat(frames, ignore_index=True)
+    return [list(x) for x in pdf["indices"]], pdf["y"].to_numpy(float), pdf["weight"].to_numpy(float)
+
+
+def fit_svr_grid(points: PointSet, feature_map: "NystroemMap", settings: list) -> list:
+    """Fit one SVR per (C, epsilon) in ``settings``: every partition fits all of
+    them on its points in one pass, and Spark averages the weights of each
+    setting over the partitions, weighted by their row counts.
+
+    Returns one (w, b) per setting, in order.
+    """
+    ship_package(points.frame.sparkSession)
+    total = (points.rows, points.mean_y, points.rms_y)
+    settings = [(float(c), float(e)) for c, e in settings]
+
+    def run(batches):
+        part = _partition_points(batches)
+        if part is None:
+            return
+        sets, y, weight = part
+        phi = feature_map.transform(sets)
+        rows = float(weight.sum())
+        for k, (c, eps) in enumerate(settings):
+            w, b = fit_linear_svr(phi, y, weight, c, eps, total)
+            yield pd.DataFrame({"setting": [k], "rows": [rows], "w": [w.tolist()], "b": [b]})
+
+    fits = points.frame.mapInPandas(run, "setting int, rows double, w array<double>, b double")
+    rows = F.col("rows")
+    mixed = (
+        fits.select("setting", "rows", "b", F.posexplode("w").alias("j", "wj"))
+        .groupBy("setting", "j")
+        .agg((F.sum(F.col("wj") * rows) / F.sum(rows)).alias("wj"), (F.sum(F.col("b") * rows) / F.sum(rows)).alias("b"))
+    )
+    # settings x landmarks values: bounded by the grid and the landmark count.
+    width = feature_map.projection.shape[1]
+    out = [[np.zeros(width), 0.0] for _ in settings]
+    for r in mixed.collect():
+        out[r.setting][0][r.j] = r.wj
+        out[r.setting][1] = r.b
+    return [(w, float(b)) for w, b in out]
+
+
+def validation_r2(points: PointSet, feature_map: "NystroemMap", fits: list) -> list:
+    """R-squared over the rows of ``points`` of each (w, b) in ``fits``
+    (unfloored predictions), from per-partition sums of squared errors."""
+    ship_package(points.frame.sparkSession)
+    fits = [(np.asarray(w), float(b)) for w, b in fits]
+
+    def run(batches):
+        part = _partition_points(batches)
+        if part is None:
+            return
+        sets, y, weight = part
+        phi = feature_map.transform(sets)
+        for k, (w, b) in enumerate(fits):
+            r = y - (phi @ w + b)
+            yield pd.DataFrame({"setting": [k], "sse": [float(weight @ (r * r))]})
+
+    sums = points.frame.mapInPandas(run, "setting int, sse double").groupBy("setting").agg(F.sum("sse").alias("sse"))
+    sse = {r.setting: r.sse for r in sums.collect()}
+    sst = points.sst
+    out = []
+    for k in range(len(fits)):
+        e = sse.get(k, 0.0)
+        if sst <= 1e-12 * max(1.0, points.rows * points.rms_y**2):
+            out.append(1.0 if e <= 1e-9 * max(1.0, points.rows * points.rms_y**2) else 0.0)
+        else:
+            out.append(1.0 - e / sst)
+    return out
+
+
 @dataclass
 class SvrModel:
     feature_map: NystroemMap
@@ -173,7 +313,6 @@ class SvrModel:
         return rows.select(*keep).mapInPandas(score, schema)
 
 
-def fit_svr(points: WeightedPoints, feature_map: NystroemMap, c: float, epsilon: float) -> SvrModel:
-    phi = feature_map.transform(points.sets)
-    w, b = fit_linear_svr(phi, points.y, points.weight, c, epsilon)
+def fit_svr(points: PointSet, feature_map: NystroemMap, c: float, epsilon: float) -> SvrModel:
+    (w, b), = fit_svr_grid(points, feature_map, [(c, epsilon)])
     return SvrModel(feature_map, w, b)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,20 +34,12 @@ def _encoded_split(spark: SparkSession, data_dir: str):
     return with_indices(train, vocab), with_indices(test, vocab), cut, vocab
 
 
-def _weighted_r2(y: np.ndarray, p: np.ndarray, w: np.ndarray) -> float:
-    sse = float(w @ ((y - p) ** 2))
-    mean = float(np.average(y, weights=w))
-    sst = float(w @ ((y - mean) ** 2))
-    if sst == 0:
-        return 1.0 if sse == 0 else 0.0
-    return 1.0 - sse / sst
-
-
 def svr_scores(spark: SparkSession, data_dir: str, kind: str = "rbf", c: float = SVR_C, epsilon: float = SVR_EPSILON, name: str = "svr") -> DataFrame:
     train, test, cut, vocab = _encoded_split(spark, data_dir)
-    points = svr.collect_points(train)
+    points = svr.point_set(train)
     feature_map = svr.nystroem(kind, svr.pick_landmarks(train), 1.0 / max(vocab.size, 1))
     model = svr.fit_svr(points, feature_map, c, epsilon)
+    points.release()
     predictions = model.predict(test.select("id", "num_pickups", "indices")).withColumn(
         "prediction", floor_at_zero(F.col("raw_prediction"))
     )
@@ -68,17 +59,18 @@ def tuned_svr(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     fitting, validation, _ = validation_split(train, cut)
     vocab = fit_vocabulary(fitting, FT.CALENDAR_TEMPLATES)
     fit_rows, val_rows = with_indices(fitting, vocab), with_indices(validation, vocab)
-    fit_points, val_points = svr.collect_points(fit_rows), svr.collect_points(val_rows)
+    fit_points, val_points = svr.point_set(fit_rows), svr.point_set(val_rows)
     landmarks = svr.pick_landmarks(fit_rows)
     gamma = 1.0 / max(vocab.size, 1)
+    settings = [(c, eps) for c in SVR_GRID_C for eps in SVR_GRID_EPSILON]
     grid = []
     for kind in svr.KERNELS:
         feature_map = svr.nystroem(kind, landmarks, gamma)
-        phi_fit, phi_val = feature_map.transform(fit_points.sets), feature_map.transform(val_points.sets)
-        for c in SVR_GRID_C:
-            for eps in SVR_GRID_EPSILON:
-                w, b = svr.fit_linear_svr(phi_fit, fit_points.y, fit_points.weight, c, eps)
-                grid.append((kind, c, eps, _weighted_r2(val_points.y, phi_val @ w + b, val_points.weight)))
+        fits = svr.fit_svr_grid(fit_points, feature_map, settings)
+        scores = svr.validation_r2(val_points, feature_map, fits)
+        grid.extend((kind, c, eps, r2) for (c, eps), r2 in zip(settings, scores))
+    fit_points.release()
+    val_points.release()
     best = min(grid, key=lambda g: (-g[3], svr.KERNELS.index(g[0]), g[1], g[2]))
     scores = svr_scores(spark, data_dir, kind=best[0], c=best[1], epsilon=best[2], name="autosvr")
     rows = [(k, c, e, r2, (k, c, e) == best[:3]) for k, c, e, r2 in grid]

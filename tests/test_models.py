@@ -14,7 +14,7 @@ from demandgrid.models.clusters import fit_clusters
 from demandgrid.models.linear import fit_least_squares, fit_scheduled_descent_grid
 from demandgrid.models.nnr import predict_network, train_network
 from demandgrid.models.patterns import collect_patterns
-from demandgrid.models.svr import collect_points, fit_svr, nystroem, pick_landmarks
+from demandgrid.models.svr import fit_linear_svr, fit_svr, fit_svr_grid, nystroem, pick_landmarks, point_set, validation_r2
 from demandgrid.models.tree import TREE_TEMPLATES, fit_tree, leaf_count, tree_nodes
 from demandgrid.operators import explain as X
 from demandgrid.operators.encode import feature_frame, fit_vocabulary, with_indices
@@ -142,7 +142,9 @@ def test_svr_and_network_ignore_test_labels(spark, linear_setup):
     tr, te = with_indices(train, vocab), with_indices(test, vocab)
     for kind in ("linear", "rbf", "poly", "sigmoid"):
         feature_map = nystroem(kind, pick_landmarks(tr, m=40), 1.0 / vocab.size)
-        model = fit_svr(collect_points(tr), feature_map, c=1e3, epsilon=0.1)
+        points = point_set(tr)
+        model = fit_svr(points, feature_map, c=1e3, epsilon=0.1)
+        points.release()
         a = model.predict(te.select("id", "num_pickups", "indices")).orderBy("id").toPandas()
         b = model.predict(te.select("id", F.lit(0).cast("long").alias("num_pickups"), "indices")).orderBy("id").toPandas()
         assert np.isfinite(a.raw_prediction).all() and np.allclose(a.raw_prediction, b.raw_prediction)
@@ -152,6 +154,37 @@ def test_svr_and_network_ignore_test_labels(spark, linear_setup):
     assert len(p) == te.count() and np.isfinite(p.raw_prediction).all()
 
 
+def test_svr_grid_equals_full_batch_fit_on_one_partition(linear_setup):
+    _, train, test, _, _ = linear_setup
+    vocab = fit_vocabulary(train, FT.CALENDAR_TEMPLATES)
+    tr, te = with_indices(train, vocab), with_indices(test, vocab)
+    feature_map = nystroem("rbf", pick_landmarks(tr, m=30), 1.0 / vocab.size)
+    fit_points = point_set(tr, per_partition=10**9, min_per_partition=10**9)
+    val_points = point_set(te, per_partition=10**9, min_per_partition=10**9)
+    assert fit_points.frame.rdd.getNumPartitions() == 1
+    settings = [(1e3, 0.1), (1e5, 1.0)]
+    fits = fit_svr_grid(fit_points, feature_map, settings)
+    scores = validation_r2(val_points, feature_map, fits)
+    # Brute force: the same points collected and fitted in one piece.
+    pts = fit_points.frame.toPandas()
+    phi = feature_map.transform([list(x) for x in pts["indices"]])
+    val = te.select("indices", F.col("num_pickups").cast("double").alias("y")).toPandas()
+    phi_val = feature_map.transform([list(x) for x in val["indices"]])
+    for (c, eps), (w, b), r2 in zip(settings, fits, scores):
+        w0, b0 = fit_linear_svr(phi, pts["y"].to_numpy(), pts["weight"].to_numpy(), c, eps)
+        assert np.allclose(w, w0, atol=1e-8) and b == pytest.approx(b0, abs=1e-8)
+        p = phi_val @ w0 + b0
+        y = val["y"].to_numpy()
+        assert r2 == pytest.approx(1 - ((y - p) ** 2).sum() / ((y - y.mean()) ** 2).sum(), abs=1e-9)
+    # Spread over several partitions, the averaged fit stays close in quality.
+    many = point_set(tr, per_partition=max(1, fit_points.frame.count() // 4), min_per_partition=1)
+    assert many.frame.rdd.getNumPartitions() > 1
+    mixed = validation_r2(val_points, feature_map, fit_svr_grid(many, feature_map, settings[:1]))[0]
+    assert np.isfinite(mixed) and mixed > scores[0] - 0.2
+    for p_ in (fit_points, val_points, many):
+        p_.release()
+
+
 def test_curve_summary_uses_population_sd(spark):
     rows = [("linear", i, 10, 0.5 + 0.1 * i, 0.2) for i in range(5)]
     curves = spark.createDataFrame(rows, "model string, iteration int, train_rows bigint, train_r2 double, test_r2 double")
