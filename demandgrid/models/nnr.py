@@ -4,12 +4,13 @@ Layers: one-hot input (V) -> sigmoid hidden layer (H) -> linear output.
 Rows with the same token set and label are one point weighted by its row
 count, so the squared-error objective is unchanged while the training set is
 bounded by the grid and the label range. Training runs a fixed number of
-epochs of backpropagation. In every epoch each of a fixed number of replicas
-(partitions of the points) runs weighted mini-batch gradient descent over its
-points, streaming Arrow batches, from the current weights; the driver then
-averages the replicas' weights by row weight (iterative parameter mixing;
-McDonald, Hall and Mann, 2010). The weights are broadcast to the tasks, so
-the driver only ever holds ``replicas`` copies of the model, never rows.
+epochs of backpropagation. In every epoch each replica (a partition of the
+points; at least ``REPLICAS``, more as the points grow) runs weighted
+mini-batch gradient descent over its points, streaming Arrow batches, from
+the current weights; Spark then averages the replicas' weights by row weight
+in fixed-size slices (iterative parameter mixing; McDonald, Hall and Mann,
+2010). The weights are broadcast to the tasks, so the driver only ever holds
+the mixed model, never rows or the replicas' copies.
 
 The hidden width is ``max(1, int(V * multiplier))`` capped at
 ``max_hidden``: a layer as wide as a vocabulary of tens of thousands of
@@ -18,6 +19,7 @@ tokens would need gigabytes of weights.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +33,11 @@ from demandgrid.session import ship_package
 EPOCHS = 3
 MAX_HIDDEN = 64
 REPLICAS = 8
+#: Distinct points per replica above which more replicas are added, so no
+#: task holds more than about this many points however large the panel.
+POINTS_PER_REPLICA = 200_000
+#: Length of the weight slices that replicas send for averaging.
+MIX_CHUNK = 8192
 BATCH = 32
 LEARNING_RATE = 0.05
 NN_SEED = 3
@@ -96,7 +103,7 @@ def train_network(
     size: int,
     multiplier: float = 1.0,
     epochs: int = EPOCHS,
-    replicas: int = REPLICAS,
+    replicas: int | None = None,
     max_hidden: int = MAX_HIDDEN,
     seed: int = NN_SEED,
     indices: str = "indices",
@@ -114,6 +121,9 @@ def train_network(
     points = rows.groupBy(indices, F.col(label).cast("double").alias("_y")).agg(
         F.count(F.lit(1)).cast("double").alias("_w")
     )
+    if replicas is None:
+        # At least REPLICAS; more when the points would crowd a task.
+        replicas = max(REPLICAS, math.ceil(points.count() / POINTS_PER_REPLICA))
     # Fixed replicas, each a hash partition of the points, kept for all epochs.
     parts = points.repartition(replicas, indices).persist()
     errors = []
@@ -133,21 +143,52 @@ def train_network(
                 sse += _sgd_pass(local, idx, y, w, part_rng, LEARNING_RATE, BATCH)
                 rows_seen += float(w.sum())
             if rows_seen:
-                yield pd.DataFrame({"rows": [rows_seen], "mse": [sse / rows_seen], "params": [local.flat().tolist()]})
-
-        schema = T.StructType(
-            [T.StructField("rows", T.DoubleType()), T.StructField("mse", T.DoubleType()), T.StructField("params", T.ArrayType(T.DoubleType()))]
-        )
-        results = parts.mapInPandas(run, schema).collect()
-        total = sum(r["rows"] for r in results)
-        mixed = sum(np.asarray(r["params"]) * r["rows"] for r in results) / total
-        net = Network.from_flat(mixed, size, hidden)
-        errors.append(sum(r["mse"] * r["rows"] for r in results) / total)
+                # The replica's weights in fixed-size slices, scaled by its rows.
+                flat = local.flat() * rows_seen
+                starts = range(0, len(flat), MIX_CHUNK)
+                yield pd.DataFrame(
+                    {
+                        "chunk": [i // MIX_CHUNK for i in starts],
+                        "rows": [rows_seen] * len(starts),
+                        "sse": [sse if i == 0 else 0.0 for i in starts],
+                        "params": [flat[i : i + MIX_CHUNK].tolist() for i in starts],
+                    }
+                )
+
+        schema = "chunk int, rows double, sse double, params array<double>"
+        mixed_net, mse = _mix(parts.mapInPandas(run, schema))
+        net = Network.from_flat(mixed_net, size, hidden)
+        errors.append(mse)
         weights.unpersist()
     parts.unpersist()
     return net, errors
 
 
+def _mix(slices: DataFrame) -> tuple[np.ndarray, float]:
+    """Row-weighted average of the replicas' weights, and the weighted mean
+    training error. Spark sums each slice over the replicas (a group holds
+    one slice per replica), so the driver receives one model, not one per
+    replica."""
+    summed = slices.groupBy("chunk").agg(
+        F.sum("rows").alias("rows"),
+        F.sum("sse").alias("sse"),
+        F.collect_list("params").alias("parts"),
+    ).select(
+        "chunk",
+        "rows",
+        "sse",
+        F.aggregate(
+            F.slice("parts", 2, F.greatest(F.size("parts") - 1, F.lit(0))),
+            F.element_at("parts", 1),
+            lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b),
+        ).alias("params"),
+    )
+    pdf = summed.toPandas().sort_values("chunk")
+    total = float(pdf["rows"].iloc[0])
+    flat = np.concatenate([np.asarray(p, dtype=float) for p in pdf["params"]]) / total
+    return flat, float(pdf["sse"].sum()) / total
+
+
 def predict_network(net: Network, rows: DataFrame, size: int, indices: str = "indices", out: str = "raw_prediction") -> DataFrame:
     """Add unfloored predictions, computed on executors in Arrow batches."""
     spark = rows.sparkSession

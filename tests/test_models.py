@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from demandgrid.functions import features as FT
 from demandgrid.models.clusters import fit_clusters
 from demandgrid.models.linear import fit_least_squares, fit_scheduled_descent_grid
-from demandgrid.models.nnr import predict_network, train_network
+from demandgrid.models.nnr import MIX_CHUNK, _mix, predict_network, train_network
 from demandgrid.models.patterns import collect_patterns
 from demandgrid.models.svr import fit_linear_svr, fit_svr, fit_svr_grid, nystroem, pick_landmarks, point_set, validation_r2
 from demandgrid.models.tree import TREE_TEMPLATES, fit_tree, leaf_count, tree_nodes
@@ -185,6 +185,23 @@ def test_svr_grid_equals_full_batch_fit_on_one_partition(linear_setup):
         p_.release()
 
 
+def test_network_mixing_is_the_row_weighted_average(spark):
+    rng = np.random.default_rng(11)
+    length = 2 * MIX_CHUNK + 5
+    replicas = [(rng.normal(size=length), float(rows), float(sse)) for rows, sse in ((3, 1.5), (10, 4.0), (1, 0.25))]
+    slices = []
+    for vec, rows, sse in replicas:
+        flat = vec * rows
+        for c, i in enumerate(range(0, length, MIX_CHUNK)):
+            slices.append((c, rows, sse if i == 0 else 0.0, flat[i : i + MIX_CHUNK].tolist()))
+    frame = spark.createDataFrame(slices, "chunk int, rows double, sse double, params array<double>")
+    mixed, mse = _mix(frame)
+    total = sum(r for _, r, _ in replicas)
+    expected = sum(v * r for v, r, _ in replicas) / total
+    assert mixed.shape == (length,) and np.allclose(mixed, expected, atol=1e-12)
+    assert mse == pytest.approx(sum(e for _, _, e in replicas) / total)
+
+
 def test_curve_summary_uses_population_sd(spark):
     rows = [("linear", i, 10, 0.5 + 0.1 * i, 0.2) for i in range(5)]
     curves = spark.createDataFrame(rows, "model string, iteration int, train_rows bigint, train_r2 double, test_r2 double")
