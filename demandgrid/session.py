@@ -28,6 +28,13 @@ def ship_package(spark: SparkSession) -> None:
     key = sc.applicationId
     if key in _SHIPPED:
         return
+    # Launched with --py-files (or spark.submit.pyFiles) naming the package: nothing to add.
+    shipped = [f for f in spark.conf.get("spark.submit.pyFiles", "").split(",") if "demandgrid" in f]
+    if shipped:
+        _SHIPPED.add(key)
+        return
+    # The archive is built on the driver and served to executors by Spark,
+    # as spark-submit does with --py-files; executors never read that folder.
     package_dir = os.path.dirname(os.path.abspath(__file__))
     folder = tempfile.mkdtemp(prefix="demandgrid-pyfiles-")
     archive = shutil.make_archive(
