@@ -7,7 +7,8 @@ R-squared (unfloored) on its own rows and on all test rows.
 
 The linear fits share one Spark aggregation: training rows are grouped by
 (iteration, share segment, feature pattern), and each fit sums the segments
-up to its share. The trees are fitted by pyspark.ml, a few at a time.
+up to its share. The trees are fitted by pyspark.ml, a few at a time; the
+share that takes every training row is fitted once for all iterations.
 """
 
 from __future__ import annotations
@@ -71,15 +72,22 @@ def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
             w = fit_least_squares(sub)
             rows.append(("linear", it, size, sub.r2(w), test_pat.r2(w)))
 
-    # Tree fits.
+    # Tree fits. A share that takes every training row fits the same rows in
+    # every iteration (only their order differs), so it is fitted once.
     def tree_point(key):
         it, k = key
         subset = placed.where((F.col("iteration") == it) & (F.col("segment") <= k))
         fit = fit_tree(subset, TREE_TEMPLATES)
-        return ("dtr", it, sizes[k], r2_of(fit.predict(subset)), r2_of(fit.predict(test)))
+        return r2_of(fit.predict(subset)), r2_of(fit.predict(test))
 
+    keys = [(it, k) for it in range(ITERATIONS) for k in range(len(sizes))]
+    whole = {k for k, size in enumerate(sizes) if size >= cut}
+    distinct = [(it, k) for it, k in keys if it == 0 or k not in whole]
     with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        rows += list(pool.map(tree_point, [(it, k) for it in range(ITERATIONS) for k in range(len(sizes))]))
+        scores = dict(zip(distinct, pool.map(tree_point, distinct)))
+    for it, k in keys:
+        train_r2, test_r2 = scores[(it, k) if (it, k) in scores else (0, k)]
+        rows.append(("dtr", it, sizes[k], train_r2, test_r2))
     return spark.createDataFrame(
         rows, "model string, iteration int, train_rows bigint, train_r2 double, test_r2 double"
     )
