@@ -136,6 +136,26 @@ def test_clusters(linear_setup):
     assert (out.groupby(list(FT.CALENDAR_TEMPLATES)).cluster.nunique() == 1).all()
 
 
+def test_cluster_centres_are_the_means_of_their_rows(linear_setup):
+    _, train, _, _, _ = linear_setup
+    templates = FT.CALENDAR_TEMPLATES
+    fit = fit_clusters(train, templates, k=4)
+    rows = fit.assign(train, out="cluster").toPandas()
+    vocab = {t: i for i, t in enumerate(fit.encoder.vocabulary)}
+    onehot = np.zeros((len(rows), len(vocab)))
+    for r, row in enumerate(rows.itertuples(index=False)):
+        for t in templates:
+            onehot[r, vocab[f"{t}={getattr(row, t)}"]] = 1.0
+    centres = np.asarray(fit.model.clusterCenters())
+    labels = rows.cluster.astype(int).to_numpy()
+    # Converged: every centre is the mean of the rows assigned to it, and each
+    # row sits at its nearest centre.
+    for c in np.unique(labels):
+        assert np.allclose(onehot[labels == c].mean(axis=0), centres[c], atol=1e-9)
+    dist = ((onehot[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    assert (dist[np.arange(len(labels)), labels] <= dist.min(axis=1) + 1e-9).all()
+
+
 def test_svr_and_network_ignore_test_labels(spark, linear_setup):
     _, train, test, _, _ = linear_setup
     vocab = fit_vocabulary(train, FT.CALENDAR_TEMPLATES)
