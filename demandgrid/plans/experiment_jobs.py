@@ -37,7 +37,8 @@ def _encoded_split(spark: SparkSession, data_dir: str):
 def svr_scores(spark: SparkSession, data_dir: str, kind: str = "rbf", c: float = SVR_C, epsilon: float = SVR_EPSILON, name: str = "svr") -> DataFrame:
     train, test, cut, vocab = _encoded_split(spark, data_dir)
     points = svr.point_set(train)
-    feature_map = svr.nystroem(kind, svr.pick_landmarks(train), 1.0 / max(vocab.size, 1))
+    # The point set already holds the distinct token sets; landmarks come from it.
+    feature_map = svr.nystroem(kind, svr.pick_landmarks(points.frame), 1.0 / max(vocab.size, 1))
     model = svr.fit_svr(points, feature_map, c, epsilon)
     points.release()
     predictions = model.predict(test.select("id", "num_pickups", "indices")).withColumn(
@@ -60,7 +61,7 @@ def tuned_svr(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     vocab = fit_vocabulary(fitting, FT.CALENDAR_TEMPLATES)
     fit_rows, val_rows = with_indices(fitting, vocab), with_indices(validation, vocab)
     fit_points, val_points = svr.point_set(fit_rows), svr.point_set(val_rows)
-    landmarks = svr.pick_landmarks(fit_rows)
+    landmarks = svr.pick_landmarks(fit_points.frame)
     gamma = 1.0 / max(vocab.size, 1)
     settings = [(c, eps) for c in SVR_GRID_C for eps in SVR_GRID_EPSILON]
     grid = []
