@@ -22,13 +22,13 @@ texts are shuffled once, by document.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from demandgrid.llm.batches import lists, pieces, ranges, utf8
 from demandgrid.session import run_folder, ship_package
@@ -284,8 +284,7 @@ def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept.append(text.tobytes())
         yield pa.RecordBatch.from_pydict(
             {
-                "doc": batch["doc"],
-                "tie": batch["tie"],
+                "row": batch["row"],
                 "n_bytes": np.diff(offsets),
                 "n_removed": pa.array(removed, pa.int64()),
                 "n_spans": pa.array(spans, pa.int64()),
@@ -297,10 +296,10 @@ def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """Remove each byte covered by a ``SPAN``-byte string that also starts earlier in the corpus.
 
-    ``documents`` has ``doc_id`` and ``text``; other columns are ignored. The
-    result has one row per input row: ``doc_id``, ``n_bytes``, ``n_removed``,
-    ``n_spans`` (maximal removed runs) and ``kept``, the remaining bytes, which
-    may cut a character in two. Null texts count as empty, texts shorter than
+    ``documents`` has ``doc_id`` and ``text``. The result has one row per input
+    row: its other columns, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal
+    removed runs) and ``kept``, the remaining bytes, which may cut a character
+    in two. Columns that have one of these names are replaced. Null texts count as empty, texts shorter than
     ``SPAN`` bytes stay whole, and a null id comes before all others. Different
     texts under one id are ordered by checksum; an exact repeat of a row is
     the same document, so it gets the same result. An empty table gives none.
@@ -308,7 +307,9 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     ship_package(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    others = documents.drop("text", "n_bytes", "n_removed", "n_spans", "kept")
     docs = documents.select(
+        F.struct(*others.columns).alias("row"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc"),
         (F.crc32(F.coalesce("text", F.lit(""))) / 2).cast("long").alias("tie"),
         F.coalesce("text", F.lit("")).alias("text"),
@@ -316,7 +317,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     numbers = "gram array<long>, around array<long>, doc array<long>, place array<long>"
     folder = run_folder(spark, "repeats")
     (
-        docs.mapInArrow(anchor_lists(n), f"bucket int, {numbers}")
+        docs.select("doc", "tie", "text").mapInArrow(anchor_lists(n), f"bucket int, {numbers}")
         .groupBy("bucket")
         .applyInArrow(meet, "doc long, place long, gram long")
         .write.parquet(f"{folder}/anchors")
@@ -341,10 +342,10 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         .select("doc", "tie", F.col("x.place").alias("places"), "x.behind", "x.ahead")
     )
     none = {c: F.coalesce(c, F.array().cast(f"array<{t}>")) for c, t in (("places", "long"), ("behind", "int"), ("ahead", "int"))}
+    result = StructType([StructField("row", others.schema), *(StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")), StructField("kept", BinaryType())])
     return (
         docs.join(gone, ["doc", "tie"], "left").withColumns(none)
-        .mapInArrow(cut, "doc long, tie long, n_bytes long, n_removed long, n_spans long, kept binary")
-        .select(F.when(F.col("doc") != -(2**63), F.col("doc")).alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept")
+        .mapInArrow(cut, result).select("row.*", "n_bytes", "n_removed", "n_spans", "kept")
     )
 
 

@@ -42,7 +42,7 @@ def invented_rows():
 def test_same_as_every_window_compared(spark):
     rows = invented_rows()
     frame = spark.createDataFrame([(*r, "extra", 1) for r in rows], SCHEMA).repartition(3)
-    found = {r["doc_id"]: tuple(r)[1:4] + (bytes(r["kept"]),) for r in remove_repeats(frame).collect()}
+    found = {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in remove_repeats(frame).collect()}
     assert found == brute_force(rows)
 
 
