@@ -22,7 +22,7 @@ from demandgrid.session import run_folder
 #: Weights of the sources in order of name, repeating; the most passes over a source.
 WEIGHTS, PASSES = (1, 2, 3), 3
 #: Documents whose running sum is taken in one window, on average.
-RANGE = 20_000
+RANGE = 2_000
 
 
 def word_count(text: Column) -> Column:
