@@ -174,10 +174,13 @@ def surroundings(n_buckets: int):
             gram = batch["grams"].flatten().to_numpy()
             for a in range(0, len(place), 1 << 17):
                 r, p, g = row[a : a + (1 << 17)], place[a : a + (1 << 17)], gram[a : a + (1 << 17)]
-                at = (offsets[r] + (p & 0xFFFFFFFF))[:, None] + np.arange(-LEFT, SPAN)
-                inside = (at >= offsets[r][:, None]) & (at < offsets[r + 1][:, None])
-                around = np.where(inside, data[np.clip(at, 0, len(data) - 1)], np.uint8(OUTSIDE))
-                words = np.ascontiguousarray(around).view(np.int64)  # 21 numbers of 8 bytes hold the 168
+                around = np.empty((len(p), LEFT + SPAN), np.uint8)
+                for c in range(0, len(p), 2048):
+                    part = slice(c, c + 2048)
+                    first, last = offsets[r[part]][:, None], offsets[r[part] + 1][:, None]
+                    at = first + (p[part] & 0xFFFFFFFF)[:, None] + np.arange(-LEFT, SPAN)
+                    around[part] = np.where((at >= first) & (at < last), data[np.clip(at, 0, len(data) - 1)], OUTSIDE)
+                words = around.view(np.int64)  # 21 numbers of 8 bytes hold the 168
                 columns = {"gram": g, "doc": batch["doc"].to_numpy()[r], "place": p, "around": np.arange(len(p))}
                 out = _by_bucket(n_buckets, g.view(np.uint64), columns)
                 order, bounds = out["around"].flatten().to_numpy(), out["around"].offsets.to_numpy()
@@ -232,7 +235,8 @@ def maximal_repeats(table: pa.Table) -> pa.Table:
     # All members of every interval, in the order of their text to the left.
     to_left = np.empty(len(doc), np.int64)
     to_left[np.argsort(left.view(f"S{LEFT}").ravel())] = np.arange(len(doc))
-    starts: list[np.ndarray] = []
+    # All ranges of an anchor hold the anchor, so together they reach as far as the longest to either side.
+    reach = np.zeros((2, len(doc)), np.int32)
     size = last - first + 1
     done, total = 0, np.cumsum(size)
     while done < len(size):
@@ -254,9 +258,10 @@ def maximal_repeats(table: pa.Table) -> pa.Table:
         ahead = np.minimum(np.repeat(length[inner[a]], count), room[0][who])
         behind = np.minimum(np.repeat(back, count), room[1][who])
         again = (time[who] > np.repeat(earliest, count)) & (ahead + behind >= SPAN)
-        starts.append(np.unique(np.stack([who, behind, ahead], axis=1)[again], axis=0))
-    who, behind, ahead = (np.concatenate(starts) if starts else np.zeros((0, 3), np.int64)).T
-    return pa.table({"doc": doc[who], "place": place[who], "behind": behind.astype(np.int32), "ahead": ahead.astype(np.int32)})
+        np.maximum.at(reach[0], who[again], behind[again])
+        np.maximum.at(reach[1], who[again], ahead[again])
+    who = np.flatnonzero(reach[1])
+    return pa.table({"doc": doc[who], "place": place[who], "behind": reach[0][who], "ahead": reach[1][who]})
 
 
 def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
