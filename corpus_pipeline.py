@@ -54,10 +54,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and whether decoding them gave back its text."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS))
-    coded = byte_bpe.encode(docs.select("doc_id", "source", "text"), ranks).drop("starts")
-    decoded = byte_bpe.decode(coded.withColumn("tokens", F.col("ids")), ranks)
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.select("doc_id", "source", "tokens", F.size("tokens").alias("n_tokens"), same.alias("round_trip"))
+    coded = byte_bpe.encode(docs.select("doc_id", "source", "text"), ranks)
+    digest = F.xxhash64(F.coalesce("text", F.lit("")).cast("binary"))
+    decoded = byte_bpe.decode(coded.select("doc_id", "source", "ids", digest.alias("digest")), ranks)
+    same = F.xxhash64("decoded") == F.col("digest")
+    return decoded.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"), same.alias("round_trip"))
 
 
 STAGES = [

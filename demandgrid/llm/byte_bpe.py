@@ -10,6 +10,7 @@ import base64
 import functools
 import heapq
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -64,7 +65,7 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 def _encoder(ranks: tuple) -> Cache:
     """One cache for each Python worker; ``ranks`` is the vocabulary in order of id."""
     by_token = {token: rank for rank, token in enumerate(ranks) if token is not None}
-    return Cache(lambda piece: np.array(merge(piece.encode(), by_token), np.int32).tobytes())
+    return Cache(lambda piece: array("i", merge(piece.encode(), by_token)).tobytes())
 
 
 def in_order(ranks: dict[bytes, int]) -> tuple:
@@ -109,7 +110,11 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Replace ``ids`` by ``decoded``, the bytes of its tokens end to end; null ids give null."""
+    """Add ``decoded``, the bytes of the tokens in ``ids`` end to end; null ids give null.
+
+    Keeps all other columns; one named ``decoded`` is replaced.
+    """
+    encoded = encoded.drop("decoded")
     tokens = encoded.sparkSession.sparkContext.broadcast(in_order(ranks))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,10 +131,9 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 ends = np.concatenate([[0], np.cumsum(size[ids])])[bounds[a : b + 1] - bounds[a]].tolist()
                 out += [data[c:d] for c, d in zip(ends, ends[1:])]
             decoded = pa.array(out, pa.binary(), mask=column.is_null().to_numpy(zero_copy_only=False))
-            i = batch.schema.get_field_index("ids")
-            yield batch.remove_column(i).append_column("decoded", decoded)
+            yield batch.append_column("decoded", decoded)
 
-    return encoded.mapInArrow(run, StructType([*encoded.drop("ids").schema, StructField("decoded", BinaryType())]))
+    return encoded.mapInArrow(run, StructType([*encoded.schema, StructField("decoded", BinaryType())]))
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:

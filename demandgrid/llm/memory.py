@@ -12,7 +12,7 @@ class Cache(dict):
     answers until the next time; so frequent keys stay.
     """
 
-    def __init__(self, compute: Callable, limit: int = 300_000):
+    def __init__(self, compute: Callable, limit: int = 150_000):
         super().__init__()
         self.compute, self.limit, self.old = compute, limit, {}
 

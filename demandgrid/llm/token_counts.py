@@ -32,7 +32,7 @@ TOKENIZER, LIMIT = "byte_bpe_50k.json", 1024
 def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
     """The strings of the vocabulary that are one pre-token and encode alone as one token."""
     special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
-    letters = {c: b for b, c in _byte_letters().items()}
+    letters = {c: b for b, c in byte_letters().items()}
     strings = []
     for token in tokenizer.get_vocab():
         if token not in special:
@@ -44,7 +44,7 @@ def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
     return frozenset(s for s, e in zip(single, tokenizer.encode_batch(single, add_special_tokens=False)) if len(e.ids) == 1)
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The letter that stands for each byte in a byte-level vocabulary: itself if it prints, else one from 256 on."""
     printing = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printing]

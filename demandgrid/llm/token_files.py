@@ -19,7 +19,9 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
+import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +34,7 @@ from tokenizers import Tokenizer
 
 from demandgrid.llm.batches import lists, pieces, utf8
 from demandgrid.llm.memory import Cache
+from demandgrid.llm.token_counts import byte_letters
 from demandgrid.session import run_folder, ship_package
 
 #: File of the tokenizer in the folder of tokenizers, and the id that ends each document.
@@ -48,11 +51,17 @@ BLOCK = (
 def _encoder(model: str) -> Cache:
     """Ids, as 32-bit integers, of a piece of text without blanks; one cache for each Python worker."""
     tokenizer = Tokenizer.from_str(model)
-    library = lambda piece: np.array(tokenizer.encode(piece, add_special_tokens=False).ids, np.uint32).tobytes()
+    merges = tokenizer.model
+    pack = lambda numbers: array("I", numbers).tobytes()
+    letters = {b: letter for b, letter in byte_letters().items() if b > 127}
 
     def ids(piece: str) -> bytes:
-        # A sign after letters is always a token of its own, so both parts are looked up.
-        return cache[piece[:-1]] + cache[piece[-1]] if piece[-1:] in {",", "."} and piece[:-1].isalpha() else library(piece)
+        if piece.isalpha() and "\u03a3" not in piece and unicodedata.is_normalized("NFC", piece) and (low := piece.lower()).isalpha():
+            # One word that normalises to its lower case (a capital sigma may not): only the merges are left to do.
+            return cache[low] if low != piece else pack([t.id for t in merges.tokenize(piece.encode().decode("latin-1").translate(letters))])
+        if piece[-1:] in (",", ".") and piece[:-1].isalpha():
+            return cache[piece[:-1]] + cache[piece[-1]]  # a sign after letters is always a token of its own
+        return pack(tokenizer.encode(piece, add_special_tokens=False).ids)
 
     cache = Cache(ids)
     return cache
@@ -82,7 +91,8 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str) ->
     wide = Tokenizer.from_str(model).get_vocab_size() > 1 << 16
     kind = np.uint32 if wide else np.uint16
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    sample = [r["text"] for r in documents.orderBy(F.xxhash64("doc_id"), "text").select("text").limit(SAMPLE).collect()]
+    chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).distinct()
+    sample = [r["text"] for r in documents.join(F.broadcast(chosen), "doc_id").select("text").limit(SAMPLE).collect()]
     coded = [np.frombuffer(x, np.uint32).astype(kind).tobytes() for x in encode(sample, model)]
     try:
         trained = zstandard.train_dictionary(DICTIONARY_BYTES, coded).as_bytes()

@@ -34,9 +34,9 @@ def test_round_trip_over_odd_rows(spark):
     rows = [(i, t, "old", i) for i, t in enumerate(texts)] + [(None, "twice", None, None)] * 2
     frame = spark.createDataFrame(rows, "doc_id long, text string, ids string, decoded_from int").repartition(3)
     coded = byte_bpe.encode(frame, RANKS)
-    for row in byte_bpe.decode(coded.withColumn("kept", coded["ids"]), RANKS).collect():
+    for row in byte_bpe.decode(coded, RANKS).collect():
         text = row["text"] or ""
-        assert row["kept"] == LIBRARY.encode_ordinary(text)
+        assert row["ids"] == LIBRARY.encode_ordinary(text)
         assert bytes(row["decoded"]) == text.encode()
-        assert all(text.encode()[s:].startswith(LIBRARY.decode_single_token_bytes(i)) for i, s in zip(row["kept"], row["starts"]))
+        assert all(text.encode()[s:].startswith(LIBRARY.decode_single_token_bytes(i)) for i, s in zip(row["ids"], row["starts"]))
     assert byte_bpe.encode(frame.limit(0), RANKS).count() == 0
