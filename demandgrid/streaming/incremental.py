@@ -3,18 +3,22 @@
 The stored state is the table of pickups per (start_datetime, zone_id): one
 row per cell, never per trip. Each batch is counted on its own (a partial
 aggregate before the shuffle), merged into the stored counts by summing per
-cell, and committed as a new table version tagged with the batch id. A batch
-whose id is not newer than the last committed tag is skipped, so replaying a
-batch after a failure (as Structured Streaming does on restart) never counts
-it twice. Late trips simply add to their hour's cell: nothing is dropped.
+cell, and committed as a new table version tagged with the last batch of every
+stream merged so far. A batch is skipped only if the same stream has brought
+it before, so replaying it after a failure (as Structured Streaming does on
+restart) never counts it twice, and a new stream, whose ids begin at 0 again,
+loses nothing. Late trips simply add to their hour's cell.
 
 Optionally the panel is rebuilt from the stored counts after each batch:
 pruning, kept hours, zero-fill and ids all depend on totals over everything
-so far, and they read only the cell-sized counts, not the trips.
+so far, and they read only the cell-sized counts, not the trips. A panel whose
+tag differs from that of the counts is behind, and a replay rebuilds it.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,16 +29,10 @@ from demandgrid.sources.tables import latest_commit, read_table, replace_table
 KEYS = ("start_datetime", "zone_id")
 
 
-def _tag(batch_id: int) -> str:
-    return f"batch={int(batch_id)}"
-
-
-def last_batch(spark: SparkSession, counts_path: str) -> int:
-    """Id of the newest batch merged into the counts table (-1 if none)."""
+def merged_batches(spark: SparkSession, counts_path: str) -> dict[str, int]:
+    """The newest batch merged into the counts table, by stream."""
     commit = latest_commit(spark, counts_path)
-    if commit is None or not commit["tag"]:
-        return -1
-    return int(commit["tag"].split("=", 1)[1])
+    return json.loads(commit["tag"]) if commit and commit["tag"] else {}
 
 
 def merge_batch(
@@ -43,19 +41,23 @@ def merge_batch(
     counts_path: str,
     panel_path: str | None = None,
     threshold: int = SPARSE_ZONE_THRESHOLD,
+    stream: str = "",
 ) -> bool:
-    """Merge one batch of trips into the stored counts; False if already merged."""
+    """Merge one batch of a stream's trips into the stored counts; False if already merged."""
     spark = trips.sparkSession
-    if batch_id <= last_batch(spark, counts_path):
-        return False
-    fresh = hourly_zone_counts(trips)
-    if latest_commit(spark, counts_path) is not None:
-        fresh = read_table(spark, counts_path).unionByName(fresh)
-    merged = fresh.groupBy(*KEYS).agg(F.sum("num_pickups").cast("long").alias("num_pickups"))
-    replace_table(merged, counts_path, tag=_tag(batch_id))
+    merged = merged_batches(spark, counts_path)
+    new = batch_id > merged.get(stream, -1)
+    if new:
+        fresh = hourly_zone_counts(trips)
+        if latest_commit(spark, counts_path) is not None:
+            fresh = read_table(spark, counts_path).unionByName(fresh)
+        counts = fresh.groupBy(*KEYS).agg(F.sum("num_pickups").cast("long").alias("num_pickups"))
+        replace_table(counts, counts_path, tag=json.dumps(merged | {stream: int(batch_id)}, sort_keys=True))
     if panel_path is not None:
-        rebuild_panel(spark, counts_path, panel_path, threshold)
-    return True
+        panel = latest_commit(spark, panel_path)
+        if panel is None or panel["tag"] != latest_commit(spark, counts_path)["tag"]:
+            rebuild_panel(spark, counts_path, panel_path, threshold)
+    return new
 
 
 def rebuild_panel(spark: SparkSession, counts_path: str, panel_path: str, threshold: int = SPARSE_ZONE_THRESHOLD) -> None:
@@ -78,11 +80,17 @@ def stream_counts(
 
     Each micro-batch is merged with :func:`merge_batch`; the stream's own
     checkpoint at ``checkpoint_path`` records which files each batch read, so
-    a restart resumes after the last completed batch.
+    a restart resumes after the last completed batch. The id that Spark keeps
+    in the checkpoint names the stream, so another checkpoint is another one.
     """
+
+    def merge(df: DataFrame, batch_id: int) -> None:
+        stream = json.loads(spark.read.text(f"{checkpoint_path}/metadata").first()["value"])["id"]
+        merge_batch(df, batch_id, counts_path, panel_path, stream=stream)
+
     trips = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     query = (
-        trips.writeStream.foreachBatch(lambda df, batch_id: merge_batch(df, batch_id, counts_path, panel_path))
+        trips.writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()

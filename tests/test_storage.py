@@ -87,11 +87,23 @@ def test_stream_counts_exactly_once_across_restart(spark):
     stream_counts(spark, f"{source}/*", TRIP_SCHEMA, f"{folder}/counts", f"{folder}/checkpoint")
     everything = spark.createDataFrame(trip_rows(parts[0] + parts[1] + parts[2]), TRIP_SCHEMA)
     assert _same(read_table(spark, f"{folder}/counts"), hourly_zone_counts(everything))
-    # Replaying an already merged batch changes nothing.
-    assert merge_batch(everything, 0, f"{folder}/counts") is False
+    # Another checkpoint is another stream: its batches begin at 0 again and all count.
+    stream_counts(spark, f"{source}/part2", TRIP_SCHEMA, f"{folder}/counts", f"{folder}/checkpoint2")
+    everything = spark.createDataFrame(trip_rows(parts[0] + parts[1] + parts[2] + parts[2]), TRIP_SCHEMA)
     assert _same(read_table(spark, f"{folder}/counts"), hourly_zone_counts(everything))
 
 
+def test_replay_changes_no_counts_and_mends_the_panel(spark):
+    folder = run_folder(spark, "test_replay")
+    first, second = trips_frame(spark, EXAMPLE[:2]), trips_frame(spark, EXAMPLE[2:])
+    assert merge_batch(first, 0, f"{folder}/counts", f"{folder}/panel")
+    assert merge_batch(second, 1, f"{folder}/counts")  # stopped before the panel was written
+    assert merge_batch(second, 1, f"{folder}/counts", f"{folder}/panel") is False
+    everything = trips_frame(spark, EXAMPLE)
+    assert _same(read_table(spark, f"{folder}/counts"), hourly_zone_counts(everything))
+    assert _same(read_table(spark, f"{folder}/panel"), build_panel(everything).panel)
+
+
 def test_incremental_panel_equals_full_rebuild(spark):
     folder = run_folder(spark, "test_refresh")
     batches = [EXAMPLE[:2], EXAMPLE[2:4], EXAMPLE[4:] + EXAMPLE[:1]]
