@@ -7,7 +7,6 @@ bytes pair by pair, lowest rank first, and are cached.
 from __future__ import annotations
 
 import base64
-import functools
 import heapq
 import os
 from array import array
@@ -61,9 +60,8 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return out
 
 
-@functools.cache
 def _encoder(ranks: tuple) -> Cache:
-    """One cache for each Python worker; ``ranks`` is the vocabulary in order of id."""
+    """Ids by pre-token, for one task; ``ranks`` is the vocabulary in order of id."""
     by_token = {token: rank for rank, token in enumerate(ranks) if token is not None}
     return Cache(lambda piece: array("i", merge(piece.encode(), by_token)).tobytes())
 
