@@ -15,10 +15,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandgrid.llm import byte_bpe
+from demandgrid.llm import byte_bpe, quality_rules
 from demandgrid.llm.mixing import mix
 from demandgrid.llm.near_duplicates import near_duplicates
-from demandgrid.llm.quality_rules import judge
 from demandgrid.llm.repeats import remove_repeats
 from demandgrid.session import run_folder
 
@@ -26,7 +25,7 @@ from demandgrid.session import run_folder
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return judge(docs, labels).where("kept").select(docs.columns)
+    return quality_rules.keep_good(docs, labels)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

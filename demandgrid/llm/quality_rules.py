@@ -70,17 +70,18 @@ def text_statistics(text: Column) -> dict[str, Column]:
 
 
 #: What the rules may compare: sizes, and shares that do not depend on the length of a text.
+#: Each takes a function that gives the column of a count.
 FEATURES = {
-    "n_words": lambda: F.col("n_words").cast("double"),
-    "mean_word": lambda: F.try_divide("word_chars", "n_words"),
-    "symbols": lambda: F.try_divide("n_symbols", "n_words"),
-    "duplicate_lines": lambda: F.try_divide("n_dup_lines", "n_lines"),
-    "repeated_words": lambda: F.try_divide("n_repeat_words", "n_words"),
+    "n_words": lambda of: of("n_words").cast("double"),
+    "mean_word": lambda of: F.try_divide(of("word_chars"), of("n_words")),
+    "symbols": lambda of: F.try_divide(of("n_symbols"), of("n_words")),
+    "duplicate_lines": lambda of: F.try_divide(of("n_dup_lines"), of("n_lines")),
+    "repeated_words": lambda of: F.try_divide(of("n_repeat_words"), of("n_words")),
 }
 
 
 def features() -> list[Column]:
-    return [F.coalesce(make(), F.lit(0.0)).alias(name) for name, make in FEATURES.items()]
+    return [F.coalesce(make(F.col), F.lit(0.0)).alias(name) for name, make in FEATURES.items()]
 
 
 def _covers(rule: list[Condition], row: dict) -> bool:
@@ -131,13 +132,17 @@ def learn_rules(rows: list[tuple[dict, bool]]) -> list[list[Condition]]:
         rows = [r for r in rows if not _covers(rule, r[0])]
 
 
-def verdict(rules: list[list[Condition]]) -> Column:
+def base_failed(of: Callable[[str], Column] = F.col) -> Column:
+    return (of("n_words") < LEAST_WORDS) | (of("n_repeat_words") * 100 > of("n_words") * MOST_REPEATED)
+
+
+def verdict(rules: list[list[Condition]], of: Callable[[str], Column] = F.col) -> Column:
     """One conditional expression over the features: false where a rule applies, else true."""
     result = F.when(F.lit(False), F.lit(False))
     for rule in rules:
         applies = F.lit(True)
         for name, sign, limit in rule:
-            applies &= COMPARE[sign](F.coalesce(FEATURES[name](), F.lit(0.0)), F.lit(limit))
+            applies &= COMPARE[sign](F.coalesce(FEATURES[name](of), F.lit(0.0)), F.lit(limit))
         result = result.when(applies, F.lit(False))
     return result.otherwise(F.lit(True))
 
@@ -163,11 +168,20 @@ def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:
     decides; an empty table gives none.
     """
     verdict_of_rules = verdict(learn_from(documents, labels))
-    failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MOST_REPEATED)
-    counted = documents.withColumns(text_statistics(F.col("text"))).withColumn("base_failed", failed)
+    counted = documents.withColumns(text_statistics(F.col("text"))).withColumn("base_failed", base_failed())
     return counted.withColumn("kept", ~F.col("base_failed") & verdict_of_rules)
 
 
+def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows that :func:`judge` marks as kept, with the columns of ``documents`` unchanged.
+
+    A filter on the column ``kept`` would repeat the statistics for each of their uses; here each text is counted once.
+    """
+    rules = learn_from(documents, labels)
+    counts = F.struct(*(count.alias(name) for name, count in text_statistics(F.col("text")).items()))
+    return documents.where(_let(counts, lambda c: ~base_failed(c.getField) & verdict(rules, c.getField)))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of each document and whether the quality rules keep it."""
     read = lambda name: spark.read.parquet(f"{data_dir}/{name}.parquet")

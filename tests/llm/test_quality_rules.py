@@ -48,6 +48,15 @@ def test_held_out_documents(spark, data_root):
     assert kept[0] < 0.3 and kept[1] > 0.9
 
 
+def test_filter_keeps_what_the_verdict_keeps(spark, data_root):
+    documents, labels = (spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
+    good = qr.keep_good(documents, labels)
+    judged = qr.judge(documents, labels).where("kept")
+    assert good.columns == documents.columns
+    assert 0 < good.count() < documents.count()
+    assert sorted(r[0] for r in good.select("doc_id").collect()) == sorted(r[0] for r in judged.select("doc_id").collect())
+
+
 def test_odd_tables(spark):
     rows = [(None, "w " * 60, 1), (1, None, 1), (1, " ".join(map(str, range(60))), 1)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, kept int")
