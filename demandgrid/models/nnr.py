@@ -5,21 +5,19 @@ Rows with the same token set and label are one point weighted by its row
 count, so the squared-error objective is unchanged while the training set is
 bounded by the grid and the label range. Training runs a fixed number of
 epochs of backpropagation. In every epoch each replica (a partition of the
-points; at least ``REPLICAS``, more as the points grow) runs weighted
-mini-batch gradient descent over its points, streaming Arrow batches, from
+points) runs weighted mini-batch gradient descent over its points, streaming Arrow batches, from
 the current weights; Spark then averages the replicas' weights by row weight
 in fixed-size slices (iterative parameter mixing; McDonald, Hall and Mann,
 2010). The weights are broadcast to the tasks, so the driver only ever holds
 the mixed model, never rows or the replicas' copies.
 
-The hidden width is ``max(1, int(V * multiplier))`` capped at
-``max_hidden``: a layer as wide as a vocabulary of tens of thousands of
-tokens would need gigabytes of weights.
+The width of the hidden layer and the number of replicas are parameters: both
+shape the result, so neither follows the data or the cluster. Weights take
+(tokens + 3) x hidden units values, on the driver and in every task.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,11 +29,8 @@ from pyspark.sql import types as T
 from demandgrid.session import ship_package
 
 EPOCHS = 3
-MAX_HIDDEN = 64
+HIDDEN_UNITS = 64
 REPLICAS = 8
-#: Distinct points per replica above which more replicas are added, so no
-#: task holds more than about this many points however large the panel.
-POINTS_PER_REPLICA = 200_000
 #: Length of the weight slices that replicas send for averaging.
 MIX_CHUNK = 8192
 BATCH = 32
@@ -101,10 +96,9 @@ def _sgd_pass(net: Network, idx: np.ndarray, y: np.ndarray, w: np.ndarray, rng,
 def train_network(
     rows: DataFrame,
     size: int,
-    multiplier: float = 1.0,
+    hidden: int = HIDDEN_UNITS,
     epochs: int = EPOCHS,
-    replicas: int | None = None,
-    max_hidden: int = MAX_HIDDEN,
+    replicas: int = REPLICAS,
     seed: int = NN_SEED,
     indices: str = "indices",
     label: str = "num_pickups",
@@ -112,7 +106,6 @@ def train_network(
     """Train on rows with vocabulary index arrays; returns the net and each epoch's training error."""
     spark = rows.sparkSession
     ship_package(spark)
-    hidden = min(max(1, int(size * multiplier)), max_hidden)
     rng = np.random.default_rng(seed)
     net = Network(
         rng.normal(0, 0.1, (size + 1, hidden)), np.zeros(hidden), rng.normal(0, 0.1, hidden), 0.0
@@ -121,11 +114,8 @@ def train_network(
     points = rows.groupBy(indices, F.col(label).cast("double").alias("_y")).agg(
         F.count(F.lit(1)).cast("double").alias("_w")
     )
-    if replicas is None:
-        # At least REPLICAS; more when the points would crowd a task.
-        replicas = max(REPLICAS, math.ceil(points.count() / POINTS_PER_REPLICA))
-    # Fixed replicas, each a hash partition of the points, kept for all epochs.
-    parts = points.repartition(replicas, indices).persist()
+    # Each replica is a hash partition of the points in a fixed order, so reruns see the same mini-batches.
+    parts = points.repartition(replicas, indices).sortWithinPartitions(indices, "_y").persist()
     errors = []
     for epoch in range(epochs):
         weights = spark.sparkContext.broadcast(net.flat())

@@ -32,10 +32,10 @@ from demandgrid.functions import features as FT
 SPARK_MAX_DEPTH = 30
 TREE_SEED = 7
 
-# The tree splits on the base templates; the zone-hour and zone-weekday-hour
-# templates are functions of these, and the tree learns such crosses by
-# splitting on zone, hour and weekday in turn.
-TREE_TEMPLATES = (FT.ZONE, FT.HOUR, FT.WEEKDAY)
+# Zone, weekday and hour together would be a category per panel cell of a week,
+# which the learner's bins make far slower; the tree reaches these crosses by
+# splitting on the zone-hour template and the weekday in turn.
+TREE_TEMPLATES = (FT.ZONE, FT.HOUR, FT.WEEKDAY, FT.ZONE_HOUR)
 
 
 @dataclass

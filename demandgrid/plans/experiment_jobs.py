@@ -25,17 +25,16 @@ SVR_C = 1e7
 SVR_EPSILON = 0.1
 SVR_GRID_C = (1e3, 1e4, 1e5, 1e6, 1e7)
 SVR_GRID_EPSILON = (0.01, 0.1, 1.0, 10.0)
-NN_MULTIPLIER = 1.0
 
 
-def _encoded_split(spark: SparkSession, data_dir: str):
-    train, test, cut = calendar_split(spark, data_dir)
+def _encoded(train: DataFrame, test: DataFrame, cut: int):
     vocab = fit_vocabulary(train, FT.CALENDAR_TEMPLATES)
     return with_indices(train, vocab), with_indices(test, vocab), cut, vocab
 
 
-def svr_scores(spark: SparkSession, data_dir: str, kind: str = "rbf", c: float = SVR_C, epsilon: float = SVR_EPSILON, name: str = "svr") -> DataFrame:
-    train, test, cut, vocab = _encoded_split(spark, data_dir)
+def svr_scores(spark: SparkSession, split, kind: str = "rbf", c: float = SVR_C, epsilon: float = SVR_EPSILON, name: str = "svr") -> DataFrame:
+    """Fit on the training rows of ``split`` (train, test, cut) and score the test rows."""
+    train, test, cut, vocab = _encoded(*split)
     points = svr.point_set(train)
     # The point set already holds the distinct token sets; landmarks come from it.
     feature_map = svr.nystroem(kind, svr.pick_landmarks(points.frame), 1.0 / max(vocab.size, 1))
@@ -51,7 +50,7 @@ def svr_scores(spark: SparkSession, data_dir: str, kind: str = "rbf", c: float =
 
 def svr_experiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Epsilon-SVR with an RBF kernel (C = 1e7, epsilon = 0.1) on calendar and zone tokens."""
-    return svr_scores(spark, data_dir)
+    return svr_scores(spark, calendar_split(spark, data_dir))
 
 
 def tuned_svr(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -73,7 +72,7 @@ def tuned_svr(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     fit_points.release()
     val_points.release()
     best = min(grid, key=lambda g: (-g[3], svr.KERNELS.index(g[0]), g[1], g[2]))
-    scores = svr_scores(spark, data_dir, kind=best[0], c=best[1], epsilon=best[2], name="autosvr")
+    scores = svr_scores(spark, (train, test, cut), kind=best[0], c=best[1], epsilon=best[2], name="autosvr")
     rows = [(k, c, e, r2, (k, c, e) == best[:3]) for k, c, e, r2 in grid]
     table = spark.createDataFrame(rows, "kernel string, C double, epsilon double, validation_r2 double, chosen boolean")
     return table, scores
@@ -84,9 +83,9 @@ def tuned_svr_experiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuned_svr(spark, data_dir)[0]
 
 
-def neural_network_scores(spark: SparkSession, data_dir: str, multiplier: float = NN_MULTIPLIER) -> DataFrame:
-    train, test, cut, vocab = _encoded_split(spark, data_dir)
-    net, errors = nnr.train_network(train, vocab.size, multiplier=multiplier)
+def neural_network_scores(spark: SparkSession, data_dir: str, hidden: int = nnr.HIDDEN_UNITS) -> DataFrame:
+    train, test, cut, vocab = _encoded(*calendar_split(spark, data_dir))
+    net, errors = nnr.train_network(train, vocab.size, hidden=hidden)
     folder = run_folder(spark, "neural_network")
     replace_table(spark.createDataFrame(list(enumerate(errors)), "epoch int, training_mse double"), f"{folder}/epochs")
     predictions = nnr.predict_network(net, test.select("id", "num_pickups", "indices"), vocab.size).withColumn(
@@ -112,7 +111,7 @@ MODEL_RUNNERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         s, inputs.panel(s, d), ZONE_HOUR_KEYS, "betterbaseline", "zone_hour_baseline"
     ),
     "linear": lambda s, d: linear_scores(linear_fit(inputs.panel(s, d)), "linear"),
-    "svr": svr_scores,
+    "svr": svr_experiment_job,
     "dtr": _tree_scores,
     "nnr": neural_network_scores,
     "autolinear": lambda s, d: tuned_linear(s, d)[1],

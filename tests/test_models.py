@@ -128,6 +128,13 @@ def test_tree_laws(spark, linear_setup, tmp_path):
     assert leaf_count(deeper) >= leaf_count(shallow)
 
 
+def test_feature_shares_grow_different_trees(linear_setup):
+    _, train, _, _, _ = linear_setup
+    fits = [fit_tree(train, TREE_TEMPLATES, max_depth=6, feature_share=share) for share in ("0.7", "0.9", "sqrt")]
+    splits = {fit.forest.trees[0].toDebugString.split("\n", 1)[1] for fit in fits}
+    assert len(splits) == 3
+
+
 def test_clusters(linear_setup):
     feats, train, _, _, _ = linear_setup
     fit = fit_clusters(train, FT.CALENDAR_TEMPLATES, k=4)
@@ -168,7 +175,8 @@ def test_svr_and_network_ignore_test_labels(spark, linear_setup):
         a = model.predict(te.select("id", "num_pickups", "indices")).orderBy("id").toPandas()
         b = model.predict(te.select("id", F.lit(0).cast("long").alias("num_pickups"), "indices")).orderBy("id").toPandas()
         assert np.isfinite(a.raw_prediction).all() and np.allclose(a.raw_prediction, b.raw_prediction)
-    net, errors = train_network(tr, vocab.size, multiplier=0.01, epochs=3, replicas=3)
+    net, errors = train_network(tr, vocab.size, hidden=70, epochs=3, replicas=3)
+    assert net.b1.shape == (70,)
     assert len(errors) == 3 and all(np.isfinite(errors))
     p = predict_network(net, te.select("id", "num_pickups", "indices"), vocab.size).toPandas()
     assert len(p) == te.count() and np.isfinite(p.raw_prediction).all()
