@@ -9,15 +9,12 @@ the map is cheap. A linear epsilon-SVR is then fitted in that feature space:
     minimise  1/2 |w|^2 + C * sum_i max(0, |y_i - phi_i . w - b| - epsilon)
 
 Rows with the same token set and label are one weighted point, so Spark
-groups them first. The points stay distributed: each partition (about
-``POINTS_PER_PARTITION`` points) minimises its share of the objective, with
-the penalty and label scale of the whole set, and Spark averages the
-partitions' weights by row count (parameter mixing; with one partition this
-is the full-batch fit). The loss is smoothed over a band of width
-``epsilon / 10`` (or 0.01) around its kink and minimised with Adam. A grid
-of (C, epsilon) settings is fitted in one pass over the points, and
-validation scores come from per-partition sums. Scoring runs on executors
-with ``mapInPandas``, in Arrow batches.
+groups them first. The points stay distributed. Each step solves a reweighted
+least-squares problem (Perez-Cruz et al., 2000) from sums over all points, then
+takes the best of several step lengths, judged by the exact objective. So the
+objective falls with every step, and the fit does not depend on how the points
+are partitioned. A grid of (C, epsilon) settings is fitted in the same passes.
+Scoring runs on executors with ``mapInPandas``, in Arrow batches.
 """
 
 from __future__ import annotations
@@ -27,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,20 +105,25 @@ def pick_landmarks(rows: DataFrame, indices: str = "indices", m: int = LANDMARKS
     return [list(r[indices]) for r in chosen]
 
 
-#: Distinct points per training partition. Each partition fits on its own
-#: points and the fits are averaged, so the partition count grows with the
-#: number of points and no task or driver ever holds all of them.
-POINTS_PER_PARTITION = 50_000
-#: Smaller sets are still spread over the cluster's task slots, as long as
-#: each partition keeps at least this many points.
-MIN_POINTS_PER_PARTITION = 2_000
+#: Distinct points per partition; the fit is the same for any number.
+POINTS_PER_PARTITION = 5_000
+#: Values per slice when Spark adds up the partitions' sums.
+SLICE = 4096
+
+#: Step lengths that are tried along each direction.
+STEPS = np.array([0, 0.01, 0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 1, 1.4, 2, 3, 5])
+#: A fit ends when a step lowers its objective by less than this share.
+TOLERANCE = 1e-4
+MAX_STEPS = 300
+#: Share of its usual weight that a point inside the epsilon band gets in the least-squares problem.
+INSIDE = 0.01
 
 
 @dataclass
 class PointSet:
     """Distinct (token set, label) points with row counts, spread over
-    partitions of about ``POINTS_PER_PARTITION`` points and persisted, with the
-    totals every partition's fit shares."""
+    partitions of about ``POINTS_PER_PARTITION`` points and persisted, with
+    their totals."""
 
     frame: DataFrame
     rows: float
@@ -141,7 +144,6 @@ def point_set(
     indices: str = "indices",
     label: str = "num_pickups",
     per_partition: int = POINTS_PER_PARTITION,
-    min_per_partition: int = MIN_POINTS_PER_PARTITION,
 ) -> PointSet:
     """Group ``rows`` into weighted points; a partial aggregate runs before the shuffle."""
     grouped = (
@@ -155,9 +157,7 @@ def point_set(
     ).first()
     n = float(t.n or 0.0)
     points = int(t.points or 0)
-    slots = rows.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, math.ceil(points / per_partition), min(slots, points // max(min_per_partition, 1)))
-    frame = grouped.repartition(parts, "indices", "y").persist()
+    frame = grouped.repartition(max(1, math.ceil(points / per_partition)), "indices", "y").persist()
     frame.count()
     grouped.unpersist()
     mean = float(t.sy) / n if n else 0.0
@@ -165,127 +165,108 @@ def point_set(
     return PointSet(frame, n, mean, rms)
 
 
-def fit_linear_svr(
-    phi: np.ndarray,
-    y: np.ndarray,
-    weight: np.ndarray,
-    c: float,
-    epsilon: float,
-    total: tuple[float, float, float] | None = None,
-    steps: int = 400,
-    lr: float = 0.05,
-):
-    """(w, b) of a smoothed epsilon-insensitive linear SVR on weighted points.
-
-    ``total`` is (rows, mean label, RMS label) of the whole point set when
-    these points are one partition of it: the penalty, label scale and
-    starting intercept then come from the whole set, and the data term is the
-    partition's mean loss, so averaging the partitions' fits approximates the
-    fit on all points (and equals it for a single partition).
-    """
-    n_local = float(weight.sum())
-    if total is None:
-        total = (n_local, float(np.average(y, weights=weight)), float(np.sqrt(np.average(y * y, weights=weight))))
-    n, mean_y, rms_y = total
-    scale = max(rms_y, 1e-9)
-    ys, eps = y / scale, epsilon / scale
-    band = max(eps / 10.0, 0.01)
-    lam = 1.0 / (c * n)
-    w = np.zeros(phi.shape[1])
-    b = mean_y / scale
-    m_w, v_w, m_b, v_b = np.zeros_like(w), np.zeros_like(w), 0.0, 0.0
-    for t in range(1, steps + 1):
-        r = ys - phi @ w - b
-        excess = np.abs(r) - eps
-        # Derivative of the smoothed loss with respect to the residual.
-        g_r = np.where(excess <= 0, 0.0, np.where(excess < band, excess / band, 1.0)) * np.sign(r)
-        coef = -weight * g_r / n_local
-        g_w = phi.T @ coef + lam * w
-        g_b = float(coef.sum())
-        m_w = 0.9 * m_w + 0.1 * g_w
-        v_w = 0.999 * v_w + 0.001 * g_w * g_w
-        m_b = 0.9 * m_b + 0.1 * g_b
-        v_b = 0.999 * v_b + 0.001 * g_b * g_b
-        corr = np.sqrt(1 - 0.999**t) / (1 - 0.9**t)
-        w -= lr * corr * m_w / (np.sqrt(v_w) + 1e-8)
-        b -= lr * corr * m_b / (np.sqrt(v_b) + 1e-8)
-    return w * scale, b * scale
-
-
-def _partition_points(batches):
-    """One partition's points as (token sets, labels, weights); None if empty."""
-    frames = [pdf for pdf in batches if len(pdf)]
-    if not frames:
-        return None
-    pdf = pd.concat(frames, ignore_index=True)
-    return [list(x) for x in pdf["indices"]], pdf["y"].to_numpy(float), pdf["weight"].to_numpy(float)
-
-
-def fit_svr_grid(points: PointSet, feature_map: "NystroemMap", settings: list) -> list:
-    """Fit one SVR per (C, epsilon) in ``settings``: every partition fits all of
-    them on its points in one pass, and Spark averages the weights of each
-    setting over the partitions, weighted by their row counts.
-
-    Returns one (w, b) per setting, in order.
-    """
+def _summed(points: PointSet, feature_map: NystroemMap, measure) -> np.ndarray:
+    """Sum over all points of the vector ``measure(x, y, weight)``, where ``x``
+    holds the points' features and a last column of ones."""
     ship_package(points.frame.sparkSession)
-    total = (points.rows, points.mean_y, points.rms_y)
-    settings = [(float(c), float(e)) for c, e in settings]
 
     def run(batches):
-        part = _partition_points(batches)
-        if part is None:
-            return
-        sets, y, weight = part
-        phi = feature_map.transform(sets)
-        rows = float(weight.sum())
-        for k, (c, eps) in enumerate(settings):
-            w, b = fit_linear_svr(phi, y, weight, c, eps, total)
-            yield pd.DataFrame({"setting": [k], "rows": [rows], "w": [w.tolist()], "b": [b]})
-
-    fits = points.frame.mapInPandas(run, "setting int, rows double, w array<double>, b double")
-    rows = F.col("rows")
-    mixed = (
-        fits.select("setting", "rows", "b", F.posexplode("w").alias("j", "wj"))
-        .groupBy("setting", "j")
-        .agg((F.sum(F.col("wj") * rows) / F.sum(rows)).alias("wj"), (F.sum(F.col("b") * rows) / F.sum(rows)).alias("b"))
-    )
-    # settings x landmarks values: bounded by the grid and the landmark count.
-    width = feature_map.projection.shape[1]
-    out = [[np.zeros(width), 0.0] for _ in settings]
-    for r in mixed.collect():
-        out[r.setting][0][r.j] = r.wj
-        out[r.setting][1] = r.b
-    return [(w, float(b)) for w, b in out]
-
-
-def validation_r2(points: PointSet, feature_map: "NystroemMap", fits: list) -> list:
-    """R-squared over the rows of ``points`` of each (w, b) in ``fits``
-    (unfloored predictions), from per-partition sums of squared errors."""
-    ship_package(points.frame.sparkSession)
-    fits = [(np.asarray(w), float(b)) for w, b in fits]
+        total = 0.0
+        for batch in batches:
+            if batch.num_rows:
+                phi = feature_map.transform(batch["indices"].to_pylist())
+                x = np.hstack([phi, np.ones((len(phi), 1))])
+                total = total + measure(x, batch["y"].to_numpy(), batch["weight"].to_numpy())
+        if np.ndim(total):
+            starts = np.append(np.arange(0, len(total), SLICE), len(total))
+            values = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(total))
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(values)), pa.int32()), values], ["slice", "total"])
+
+    add = lambda a, b: F.zip_with(a, b, lambda x, y: x + y)
+    slices = points.frame.mapInArrow(run, "slice int, total array<double>").groupBy("slice").agg(F.collect_list("total").alias("totals"))
+    sums = slices.select("slice", F.reduce("totals", F.transform(F.col("totals")[0], lambda x: F.lit(0.0)), add).alias("total"))
+    return sums.toArrow().sort_by("slice")["total"].combine_chunks().flatten().to_numpy()
+
+
+def _normal_equations(w: np.ndarray, epsilon: np.ndarray, least: float):
+    """For each row of ``w``: the matrix and right side of its least-squares problem, as one vector.
+
+    ``least`` bounds the weights: nearer to the edge of the band, a residual counts as that far away.
+    """
 
-    def run(batches):
-        part = _partition_points(batches)
-        if part is None:
-            return
-        sets, y, weight = part
-        phi = feature_map.transform(sets)
-        for k, (w, b) in enumerate(fits):
-            r = y - (phi @ w + b)
-            yield pd.DataFrame({"setting": [k], "sse": [float(weight @ (r * r))]})
-
-    sums = points.frame.mapInPandas(run, "setting int, sse double").groupBy("setting").agg(F.sum("sse").alias("sse"))
-    sse = {r.setting: r.sse for r in sums.collect()}
-    sst = points.sst
-    out = []
-    for k in range(len(fits)):
-        e = sse.get(k, 0.0)
-        if sst <= 1e-12 * max(1.0, points.rows * points.rms_y**2):
-            out.append(1.0 if e <= 1e-9 * max(1.0, points.rows * points.rms_y**2) else 0.0)
-        else:
-            out.append(1.0 - e / sst)
-    return out
+    def measure(x, y, weight):
+        out = []
+        for wk, eps in zip(w, epsilon):
+            r = y - x @ wk
+            outside = np.abs(r) > eps
+            curve = 0.5 / np.maximum(np.abs(r - eps), least) + 0.5 / np.maximum(np.abs(r + eps), least)
+            curve *= weight * np.where(outside, 1.0, INSIDE)
+            out += [((x * curve[:, None]).T @ x).ravel(), x.T @ (weight * outside * np.sign(r))]
+        return np.concatenate(out)
+
+    return measure
+
+
+def _losses(w: np.ndarray, directions: np.ndarray, epsilon: np.ndarray):
+    """For each row of ``w`` and each of ``STEPS``: the epsilon-insensitive loss after that step."""
+
+    def measure(x, y, weight):
+        out = []
+        for wk, d, eps in zip(w, directions, epsilon):
+            r, change = y - x @ wk, x @ d
+            out += [weight @ np.maximum(np.abs(r - s * change) - eps, 0.0) for s in STEPS]
+        return np.array(out)
+
+    return measure
+
+
+def fit_svr_grid(points: PointSet, feature_map: NystroemMap, settings: list, tolerance: float = TOLERANCE) -> list:
+    """Fit one SVR per (C, epsilon) in ``settings``; returns one (w, b) each, in order.
+
+    Every step takes two passes over the points, shared by all settings that
+    have not converged: those whose last step still lowered the objective by more
+    than the share ``tolerance``. The driver holds one matrix of landmark size for each
+    setting. Fails if a fit has not converged after ``MAX_STEPS`` steps.
+    """
+    width = feature_map.projection.shape[1] + 1
+    w = np.zeros((len(settings), width))
+    w[:, -1] = points.mean_y
+    c, epsilon = np.array(settings, float).reshape(-1, 2).T
+    penalty = np.ones(width)
+    penalty[-1] = 0.0
+    least = 1e-3 * max(points.rms_y, 1e-9)
+    open_fits = np.arange(len(settings)) if points.rows else np.arange(0)
+    for _ in range(MAX_STEPS):
+        if not len(open_fits):
+            break
+        at, eps, ridge = w[open_fits], epsilon[open_fits], penalty / c[open_fits, None]
+        sums = _summed(points, feature_map, _normal_equations(at, eps, least)).reshape(len(at), width + 1, width)
+        directions = np.empty_like(at)
+        for k, (matrix, right) in enumerate(zip(sums[:, :-1], sums[:, -1])):
+            jitter = 1e-10 * np.trace(matrix) / width
+            directions[k] = np.linalg.solve(matrix + np.diag(ridge[k] + jitter), right - ridge[k] * at[k])
+        losses = _summed(points, feature_map, _losses(at, directions, eps)).reshape(len(at), len(STEPS))
+        tried = at[:, None, :] + STEPS[:, None] * directions[:, None, :]
+        objective = losses + 0.5 * (ridge[:, None, :] * tried**2).sum(axis=2)
+        best = objective.argmin(axis=1)
+        w[open_fits] = tried[np.arange(len(at)), best]
+        now = objective.min(axis=1)
+        open_fits = open_fits[objective[:, 0] - now > tolerance * now + 1e-9 * points.rows * points.rms_y]
+    if len(open_fits):
+        raise RuntimeError(f"SVR did not converge in {MAX_STEPS} steps for (C, epsilon) = {[settings[k] for k in open_fits]}")
+    return [(row[:-1], float(row[-1])) for row in w]
+
+
+def validation_r2(points: PointSet, feature_map: NystroemMap, fits: list) -> list:
+    """R-squared over the rows of ``points`` of each (w, b) in ``fits`` (unfloored predictions)."""
+    if not points.rows:
+        return [1.0] * len(fits)
+    w = np.array([np.append(wk, b) for wk, b in fits])
+    sse = _summed(points, feature_map, lambda x, y, weight: weight @ (y[:, None] - x @ w.T) ** 2)
+    least = max(1.0, points.rows * points.rms_y**2)
+    if points.sst <= 1e-12 * least:
+        return [1.0 if e <= 1e-9 * least else 0.0 for e in sse]
+    return [1.0 - float(e) / points.sst for e in sse]
 
 
 @dataclass

@@ -25,6 +25,8 @@ SVR_C = 1e7
 SVR_EPSILON = 0.1
 SVR_GRID_C = (1e3, 1e4, 1e5, 1e6, 1e7)
 SVR_GRID_EPSILON = (0.01, 0.1, 1.0, 10.0)
+#: The search ranks fits that are less exact; the best setting is then fitted in full.
+SVR_GRID_TOLERANCE = 1e-3
 
 
 def _encoded(train: DataFrame, test: DataFrame, cut: int):
@@ -66,7 +68,7 @@ def tuned_svr(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     grid = []
     for kind in svr.KERNELS:
         feature_map = svr.nystroem(kind, landmarks, gamma)
-        fits = svr.fit_svr_grid(fit_points, feature_map, settings)
+        fits = svr.fit_svr_grid(fit_points, feature_map, settings, SVR_GRID_TOLERANCE)
         scores = svr.validation_r2(val_points, feature_map, fits)
         grid.extend((kind, c, eps, r2) for (c, eps), r2 in zip(settings, scores))
     fit_points.release()

@@ -14,7 +14,7 @@ from demandgrid.models.clusters import fit_clusters
 from demandgrid.models.linear import fit_least_squares, fit_scheduled_descent_grid
 from demandgrid.models.nnr import MIX_CHUNK, _mix, predict_network, train_network
 from demandgrid.models.patterns import collect_patterns
-from demandgrid.models.svr import fit_linear_svr, fit_svr, fit_svr_grid, nystroem, pick_landmarks, point_set, validation_r2
+from demandgrid.models.svr import KERNELS, fit_svr, fit_svr_grid, nystroem, pick_landmarks, point_set, validation_r2
 from demandgrid.models.tree import TREE_TEMPLATES, fit_tree, leaf_count, tree_nodes
 from demandgrid.operators import explain as X
 from demandgrid.operators.encode import feature_frame, fit_vocabulary, with_indices
@@ -182,34 +182,43 @@ def test_svr_and_network_ignore_test_labels(spark, linear_setup):
     assert len(p) == te.count() and np.isfinite(p.raw_prediction).all()
 
 
-def test_svr_grid_equals_full_batch_fit_on_one_partition(linear_setup):
+def _least_objective(x, y, weight, c, epsilon, steps=1000):
+    """Long plain solve: each step minimises a quadratic that lies above the objective everywhere."""
+    w, penalty = np.zeros(x.shape[1]), np.full(x.shape[1], 1.0 / c)
+    penalty[-1] = 0.0
+    least = np.inf
+    for _ in range(steps):
+        r = y - x @ w
+        least = min(least, weight @ np.maximum(np.abs(r) - epsilon, 0) + 0.5 * penalty @ w**2)
+        above, below = (0.5 / np.maximum(np.abs(r + e), 1e-7) for e in (-epsilon, epsilon))
+        right = x.T @ (weight * ((above + below) * y + (below - above) * epsilon))
+        w = np.linalg.solve((x * (weight * (above + below))[:, None]).T @ x + np.diag(penalty + 1e-9), right)
+    return least
+
+
+@pytest.mark.parametrize(("kind", "epsilon"), [*((kind, 0.1) for kind in KERNELS), ("rbf", 1.0)])
+def test_svr_reaches_the_least_objective_on_any_partitioning(linear_setup, kind, epsilon):
     _, train, test, _, _ = linear_setup
     vocab = fit_vocabulary(train, FT.CALENDAR_TEMPLATES)
     tr, te = with_indices(train, vocab), with_indices(test, vocab)
-    feature_map = nystroem("rbf", pick_landmarks(tr, m=30), 1.0 / vocab.size)
-    fit_points = point_set(tr, per_partition=10**9, min_per_partition=10**9)
-    val_points = point_set(te, per_partition=10**9, min_per_partition=10**9)
-    assert fit_points.frame.rdd.getNumPartitions() == 1
-    settings = [(1e3, 0.1), (1e5, 1.0)]
-    fits = fit_svr_grid(fit_points, feature_map, settings)
-    scores = validation_r2(val_points, feature_map, fits)
-    # Brute force: the same points collected and fitted in one piece.
-    pts = fit_points.frame.toPandas()
-    phi = feature_map.transform([list(x) for x in pts["indices"]])
-    val = te.select("indices", F.col("num_pickups").cast("double").alias("y")).toPandas()
-    phi_val = feature_map.transform([list(x) for x in val["indices"]])
-    for (c, eps), (w, b), r2 in zip(settings, fits, scores):
-        w0, b0 = fit_linear_svr(phi, pts["y"].to_numpy(), pts["weight"].to_numpy(), c, eps)
-        assert np.allclose(w, w0, atol=1e-8) and b == pytest.approx(b0, abs=1e-8)
-        p = phi_val @ w0 + b0
-        y = val["y"].to_numpy()
-        assert r2 == pytest.approx(1 - ((y - p) ** 2).sum() / ((y - y.mean()) ** 2).sum(), abs=1e-9)
-    # Spread over several partitions, the averaged fit stays close in quality.
-    many = point_set(tr, per_partition=max(1, fit_points.frame.count() // 4), min_per_partition=1)
-    assert many.frame.rdd.getNumPartitions() > 1
-    mixed = validation_r2(val_points, feature_map, fit_svr_grid(many, feature_map, settings[:1]))[0]
-    assert np.isfinite(mixed) and mixed > scores[0] - 0.2
-    for p_ in (fit_points, val_points, many):
+    feature_map = nystroem(kind, pick_landmarks(tr, m=30), 1.0 / vocab.size)
+    one, many, val = point_set(tr), point_set(tr, per_partition=100), point_set(te)
+    assert one.frame.rdd.getNumPartitions() == 1 < many.frame.rdd.getNumPartitions()
+    settings = [(1e7, epsilon), (1e3, epsilon)]
+    fits, spread = fit_svr_grid(one, feature_map, settings), fit_svr_grid(many, feature_map, settings)
+    scores = validation_r2(val, feature_map, fits)
+    features = lambda pts: np.column_stack([feature_map.transform([list(x) for x in pts["indices"]]), np.ones(len(pts))])
+    pts, held = one.frame.toPandas(), val.frame.toPandas()
+    x, y, weight = features(pts), pts["y"].to_numpy(), pts["weight"].to_numpy()
+    for (c, eps), (w, b), (w2, b2), r2 in zip(settings, fits, spread, scores):
+        p = x @ np.append(w, b)
+        objective = weight @ np.maximum(np.abs(y - p) - eps, 0) + 0.5 * w @ w / c
+        assert objective <= 1.01 * _least_objective(x, y, weight, c, eps)
+        assert np.allclose(p, x @ np.append(w2, b2), atol=1e-3)
+        mean = np.average(held["y"], weights=held["weight"])
+        errors = held["weight"] @ (held["y"] - features(held) @ np.append(w, b)) ** 2
+        assert r2 == pytest.approx(1 - errors / (held["weight"] @ (held["y"] - mean) ** 2), abs=1e-9)
+    for p_ in (one, many, val):
         p_.release()
 
 
