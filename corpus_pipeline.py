@@ -51,11 +51,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document, and whether decoding them gave back its text."""
+    """Token ids of each document, and whether decoding them gave back its text.
+
+    The ids are stored before they are decoded, so that a task runs one Python worker, not two.
+    """
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS))
     coded = byte_bpe.encode(docs.select("doc_id", "source", "text"), ranks)
     digest = F.xxhash64(F.coalesce("text", F.lit("")).cast("binary"))
-    decoded = byte_bpe.decode(coded.select("doc_id", "source", "ids", digest.alias("digest")), ranks)
+    folder = run_folder(spark, "token-ids")
+    coded.select("doc_id", "source", "ids", digest.alias("digest")).write.parquet(folder)
+    decoded = byte_bpe.decode(spark.read.parquet(folder), ranks)
     same = F.xxhash64("decoded") == F.col("digest")
     return decoded.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"), same.alias("round_trip"))
 
