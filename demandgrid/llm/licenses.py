@@ -49,7 +49,7 @@ PHRASES = (
     Template("apache-2", "apache license version 2"),
     Template("cc-by-nc", "cc by nc"),
 )
-#: Opening words of common license notices.
+#: Opening words of common license notices, and notices of one line.
 NOTICES = (
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "permission is hereby granted"),
     Template("apache-2", "licensed under the apache license version 2 0 the license you may not use this file", "the apache license"),
@@ -59,6 +59,17 @@ NOTICES = (
     Template("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
     Template("cc-by", "this work is licensed under a creative commons attribution license", "creative commons attribution"),
     Template("proprietary", "all rights reserved unauthorized copying of this file is strictly prohibited", "unauthorized copying"),
+    # One-line notices, which have no words to spare.
+    Template("gpl", "under the gnu general public license"),
+    Template("gpl", "under the terms of the gnu general public license"),
+    Template("gpl", "gnu general public license version"),
+    Template("gpl", "under the gnu gpl"),
+    Template("bsd", "under the bsd license"),
+    Template("mpl-2", "mozilla public license version 2"),
+    Template("unlicense", "under the unlicense"),
+    Template("cc-by", "under cc by 4 0"),
+    # Open licenses can have this line too, so it has a label of its own.
+    Template("all-rights-reserved", "all rights reserved"),
 )
 
 

@@ -36,3 +36,24 @@ def test_notices_may_miss_some_words(spark):
     found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
     assert [r["labels"] for r in found] == [["mit"], [], []]
     assert 0.7 <= found[0]["score"] < 1 and found[1]["score"] == 0
+
+
+def test_one_line_notices(spark):
+    lines = {
+        "This work is licensed under the GNU General Public License, version 3.": ["gpl"],
+        "Distributed under the terms of the GNU General Public License.": ["gpl"],
+        "See the GNU General Public License, version 2": ["gpl"],
+        "Released under the GNU GPL.": ["gpl"],
+        "Under the BSD license": ["bsd"],
+        "Mozilla Public License, version 2.0": ["mpl-2"],
+        "Released under the Unlicense": ["unlicense"],
+        "Licensed under CC BY 4.0.": ["cc-by"],
+        "Licensed under CC BY-NC 4.0.": ["cc-by-nc"],
+        "All rights reserved.": ["all-rights-reserved"],
+        "All rights are reserved for members of the general public": [],
+    }
+    rows = [(i, f"Some text.\n{line}\nMore text.") for i, line in enumerate(lines)]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["labels"] for r in found] == list(lines.values())
+    assert [r["score"] for r in found] == [float(bool(x)) for x in lines.values()]
+    assert [r["phrase_labels"] for r in found] == [x if x == ["cc-by-nc"] else [] for x in lines.values()]
