@@ -1,15 +1,19 @@
-"""Near-duplicate documents by consistent weighted sampling.
-
-Each text is a set of weighted five-word shingles (:mod:`shingles`). Improved
-consistent weighted sampling draws ``BANDS * ROWS`` shingles from it so that
-two texts draw the same one with a probability equal to their weighted Jaccard
-similarity. Texts that agree on all draws of a band meet in a bucket; there
-the exact similarity decides. At a similarity of 0.8 a pair meets with a
+"""Near-duplicate documents by weighted and plain sampling of shingles.
+
+Each text is a set of weighted five-word shingles (:mod:`shingles`). Two texts
+are similar if their weighted or their plain Jaccard similarity is high: the
+first looks past common wording, the second past a few rare words in which
+texts of common wording differ. Improved consistent weighted sampling draws
+``BANDS * ROWS`` shingles from a text so that two texts draw the same one with
+a probability equal to their weighted similarity, and least hashes draw as many
+by the plain one. Texts that agree on all draws of a band meet in a bucket;
+there the exact similarities decide. At a similarity of 0.8 a pair meets with a
 probability of 0.997, and more often above.
 
-Equal texts are one text from the start. A bucket's texts are linked by a
-search that compares each text only with those not yet reached, so it yields
-a tree of links, not all pairs. Buckets of more than ``GROUP`` texts are split
+Equal texts are one text from the start, also where words are counted, so that
+copies do not change what is similar. Of buckets with the same texts one is
+searched. A bucket's texts are linked by a search that compares each text only
+with those not yet reached, so it yields a tree of links, not all pairs. Buckets of more than ``GROUP`` texts are split
 into blocks, and every two blocks meet in a task of their own.
 """
 
@@ -51,13 +55,13 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_words(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and inverse document frequencies of the words in at least one of ``RARE`` documents.
+    """Hashes and inverse document frequencies of the words in at least one of ``RARE`` distinct texts.
 
-    There are at most ``RARE`` times as many as a document has distinct words on average.
+    There are at most ``RARE`` times as many as a text has distinct words on average.
     """
-    total = documents.count()
+    total = documents.select("digest").distinct().count()
     rows = (
-        documents.select("text").mapInArrow(count_words, "word long, n long")
+        documents.select("digest", "text").dropDuplicates(["digest"]).select("text").mapInArrow(count_words, "word long, n long")
         .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") * RARE >= total).toPandas()
     )
     word = rows["word"].to_numpy(np.int64).view(np.uint64)
@@ -66,14 +70,15 @@ def frequent_words(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def samples(text: np.ndarray, gram: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """One row of ``BANDS`` bucket keys for each text number in ``text``, which is in order.
+    """One row of bucket keys for each text number in ``text``, which is in order: ``BANDS`` weighted, then ``BANDS`` plain.
 
-    For draw k each shingle gets r, c ~ Gamma(2, 1) and b ~ Uniform(0, 1) from its
+    For weighted draw k each shingle gets r, c ~ Gamma(2, 1) and b ~ Uniform(0, 1) from its
     hash; t = floor(ln(weight) / r + b), and the least ln(c) - r * (t - b + 1) wins.
+    For a plain draw the least product of hash and seed wins.
     """
     starts = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
     log_weight = np.log(weight)
-    drawn = np.empty((len(starts), BANDS * ROWS), np.uint64)
+    drawn = np.empty((len(starts), 2 * BANDS * ROWS), np.uint64)
     unit = np.float32(2.0**-24)
     low = np.uint64(0xFFFFFF)
     uniform = lambda bits: (bits.astype(np.int32).astype(np.float32) + np.float32(0.5)) * unit
@@ -88,9 +93,10 @@ def samples(text: np.ndarray, gram: np.ndarray, weight: np.ndarray) -> np.ndarra
         rank = np.log(c) - r * (t - b + 1) + np.float32(1000)  # above 0, so that its bits are in order
         mark = (gram ^ (t.astype(np.int64).view(np.uint64) * seed)) >> np.uint64(32)
         drawn[:, k] = np.minimum.reduceat((rank.view(np.uint32).astype(np.uint64) << np.uint64(32)) | mark, starts)
-    keys = np.zeros((len(starts), BANDS), np.uint64)
+        drawn[:, BANDS * ROWS + k] = np.minimum.reduceat(gram * seed, starts)
+    keys = np.zeros((len(starts), 2 * BANDS), np.uint64)
     for row in range(ROWS):
-        keys = mix(keys * np.uint64(31) + drawn[:, row::ROWS] + np.arange(1, BANDS + 1, dtype=np.uint64))
+        keys = mix(keys * np.uint64(31) + drawn[:, row::ROWS] + np.arange(1, 2 * BANDS + 1, dtype=np.uint64))
     return keys
 
 
@@ -105,7 +111,7 @@ def bucket_keys(known: np.ndarray, weights: np.ndarray):
                 found = shingles(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], known, weights)
                 if len(found[0]):
                     keys.append(samples(*found).view(np.int64).ravel())
-                    sizes[a + 1 + np.unique(found[0])] = BANDS
+                    sizes[a + 1 + np.unique(found[0])] = 2 * BANDS
             out = lists(np.concatenate(keys), np.cumsum(sizes))
             yield pa.RecordBatch.from_arrays([batch["doc"], batch["digest"], out], ["doc", "digest", "keys"])
 
@@ -122,7 +128,7 @@ def link(known: np.ndarray, weights: np.ndarray, similarity: float):
         text = np.concatenate([a + p[0] for a, p in parts])
         _, gram = np.unique(np.concatenate([p[1] for _, p in parts]), return_inverse=True)
         weight = np.concatenate([p[2] for _, p in parts]).astype(np.float64)
-        total = np.bincount(text, weight, len(docs))
+        total, size = np.bincount(text, weight, len(docs)), np.bincount(text, minlength=len(docs))
         own = np.zeros(gram.max() + 1)
         bounds = np.searchsorted(text, np.arange(len(docs) + 1))
         links = []
@@ -132,16 +138,20 @@ def link(known: np.ndarray, weights: np.ndarray, similarity: float):
             waiting[seed] = False
             while reached:
                 at = reached.pop()
-                # Only texts of a fitting total can be similar; the others are not looked at.
-                near = waiting & (total >= similarity * total[at]) & (total * similarity <= total[at])
+                # Only texts of a fitting total or size can be similar; the others are not looked at.
+                fits = lambda x: (x >= similarity * x[at] - 1e-9) & (x * similarity <= x[at] + 1e-9)
+                near = waiting & (fits(total) | fits(size))
                 if not near.any():
                     continue
                 mine = slice(bounds[at], bounds[at + 1])
                 own[gram[mine]] = weight[mine]
                 rows = np.flatnonzero(near[text]) if near.sum() * 4 > len(docs) else np.concatenate([np.arange(bounds[i], bounds[i + 1]) for i in np.flatnonzero(near)])
-                shared = np.bincount(text[rows], np.minimum(weight[rows], own[gram[rows]]), len(docs))
+                common = own[gram[rows]]
+                shared = np.bincount(text[rows], np.minimum(weight[rows], common), len(docs))
+                both = np.bincount(text[rows[common > 0]], minlength=len(docs))
                 own[gram[mine]] = 0
-                found = np.flatnonzero(near & (shared >= similarity * (total + total[at] - shared) - 1e-9))
+                alike = lambda part, x: part >= similarity * (x + x[at] - part) - 1e-9
+                found = np.flatnonzero(near & (alike(shared, total) | alike(both, size)))
                 links += [(docs[at], docs[i]) for i in found]
                 waiting[found] = False
                 reached += found.tolist()
@@ -156,8 +166,8 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
 
     ``documents`` has ``doc_id`` and ``text``; other columns are ignored. The
     result has one row per input row: ``doc_id`` and ``group_id``, the smallest
-    id among the documents that a chain of pairs of at least ``similarity``
-    connects with it, itself included. Texts without words, null ones too, are
+    id among the documents that a chain of pairs of at least ``similarity``,
+    weighted or plain, connects with it, itself included. Texts without words, null ones too, are
     similar to none. Rows with one id are one document; a null id comes first.
     An empty table gives none.
     """
@@ -174,7 +184,9 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     keys = spark.read.parquet(f"{folder}/keys").where("size(keys) > 0")
     texts = keys.groupBy("digest").agg(F.min("doc").alias("doc"), F.min("keys").alias("keys"))
     buckets = texts.select("digest", "doc", F.explode("keys").alias("key"))
-    full = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    marks = [F.bit_xor(F.xxhash64("digest", F.lit(i))).alias(f"mark{i}") for i in range(2)]
+    full = buckets.groupBy("key").agg(F.count("*").alias("n"), *marks).where("n > 1")
+    full = full.groupBy("n", "mark0", "mark1").agg(F.min("key").alias("key")).select("key", "n")
     blocks = F.ceil(F.col("n") / GROUP).cast("int")
     block = F.pmod(F.xxhash64("digest"), blocks).cast("int")
     other = F.explode(F.sequence(F.lit(0), blocks - 1))

@@ -10,10 +10,10 @@ SCHEMA = "doc_id long, text string, digest string, key int"
 
 
 def groups_by_all_pairs(rows):
-    """Plain five-word shingles with the same weights, every pair compared."""
-    n = len(rows)
-    df = Counter(w for _, t in rows for w in set((t or "").split()))
-    idf = {w: min(np.log(1000), np.log(n / c)) for w, c in df.items()}
+    """Plain five-word shingles with and without the same weights, every pair compared."""
+    n, distinct = len(rows), {t or "" for _, t in rows}
+    df = Counter(w for t in distinct for w in set(t.split()))
+    idf = {w: min(np.log(1000), np.log(len(distinct) / c)) for w, c in df.items()}
 
     def bag(text):
         words = (text or "").split()
@@ -32,7 +32,8 @@ def groups_by_all_pairs(rows):
         for j in range(i):
             low = sum(min(w, bags[j].get(g, 0)) for g, w in bags[i].items())
             high = sum(bags[i].values()) + sum(bags[j].values()) - low
-            if bags[i] and bags[j] and low >= 0.8 * high:
+            plain = len(bags[i].keys() & bags[j].keys()) >= 0.8 * len(bags[i].keys() | bags[j].keys())
+            if bags[i] and bags[j] and (low >= 0.8 * high or plain):
                 parent[find(i)] = find(j)
     members = defaultdict(list)
     for i, (doc, _) in enumerate(rows):
@@ -93,3 +94,14 @@ def test_odd_ids_and_empty_table(spark):
     found = nd.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
     assert len(found) == 3 and all(r["group_id"] is None for r in found)
     assert nd.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_near_copies_are_found_however_many_there_are(spark):
+    """Made-up texts of 103 words: two words changed in each near copy, which leaves a plain similarity of 0.82 to the first."""
+    other = [" ".join(f"o{i}x{k}" for k in range(50)) for i in range(60)]
+    words = [f"w{k}" for k in range(103)]
+    edited = lambda i: " ".join(f"e{i}x{k}" if k in (30, 70) else w for k, w in enumerate(words))
+    for copies, near in ((1, 1), (100, 1), (1, 40)):
+        texts = [" ".join(words)] * copies + [edited(i) for i in range(near)] + other
+        found = found_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+        assert [found[i] for i in range(len(texts))] == [0] * (copies + near) + list(range(copies + near, len(texts))), (copies, near)
