@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from demandgrid.llm import byte_bpe, quality_rules
 from demandgrid.llm.mixing import mix
-from demandgrid.llm.near_duplicates import near_duplicates
+from demandgrid.llm.near_duplicates import near_duplicates, text_digest
 from demandgrid.llm.repeats import remove_repeats
 from demandgrid.session import run_folder
 
@@ -29,10 +29,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near-duplicates."""
-    groups = near_duplicates(docs)
-    others = groups.where(~F.col("doc_id").eqNullSafe(F.col("group_id"))).select(F.col("doc_id").alias("other")).distinct()
-    return docs.join(others, F.col("doc_id") == F.col("other"), "left_anti").dropDuplicates(["doc_id"])
+    """One document, that with the smallest id, of each group of near-duplicates.
+
+    Ids may be null or repeated: a document is an id with its text.
+    """
+    others = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("other"), F.col("digest").alias("other_text"))
+    same = F.col("doc_id").eqNullSafe(F.col("other")) & (text_digest(F.col("text")) == F.col("other_text"))
+    return docs.join(others, same, "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,9 +47,11 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it."""
-    times = mix(docs).where("times > 0").select(F.col("doc_id").alias("taken"), "times")
-    repeated = docs.join(times, F.col("doc_id").eqNullSafe(F.col("taken")))
+    """Each document as often as the mix of sources takes it; equal ones as often as they are taken on average."""
+    mark = F.xxhash64("source", "text")
+    times = mix(docs.withColumn("doc_id", F.struct("doc_id", mark.alias("mark"))))
+    times = times.groupBy(F.col("doc_id.doc_id").alias("taken"), "doc_id.mark").agg(F.round(F.avg("times")).cast("int").alias("times")).where("times > 0")
+    repeated = docs.join(times, F.col("doc_id").eqNullSafe(F.col("taken")) & (mark == F.col("mark")))
     return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
 
 

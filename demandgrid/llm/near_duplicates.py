@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandgrid.llm.batches import lists, pieces, utf8
@@ -39,6 +39,11 @@ GROUP = 1000
 _SEEDS = np.random.default_rng(11).integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def text_digest(text: Column) -> Column:
+    """What tells texts apart; null counts as empty."""
+    return F.md5(F.coalesce(text, F.lit("")).cast("binary"))
+
+
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts of a batch each word occurs."""
     for batch in batches:
@@ -122,7 +127,7 @@ def link(known: np.ndarray, weights: np.ndarray, similarity: float):
     """applyInArrow function: the texts of a bucket to a forest of links between similar ones."""
 
     def run(table: pa.Table) -> pa.Table:
-        docs = table["doc"].to_numpy()
+        docs = pa.StructArray.from_arrays([table[c].combine_chunks() for c in ("doc", "digest")], ["doc", "digest"])
         data, offsets = utf8(table["text"].combine_chunks())
         parts = [(a, shingles(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], known, weights)) for a, b in pieces(offsets)]
         text = np.concatenate([a + p[0] for a, p in parts])
@@ -152,11 +157,11 @@ def link(known: np.ndarray, weights: np.ndarray, similarity: float):
                 own[gram[mine]] = 0
                 alike = lambda part, x: part >= similarity * (x + x[at] - part) - 1e-9
                 found = np.flatnonzero(near & (alike(shared, total) | alike(both, size)))
-                links += [(docs[at], docs[i]) for i in found]
+                links += [(at, i) for i in found]
                 waiting[found] = False
                 reached += found.tolist()
         a, b = np.array(links, np.int64).reshape(-1, 2).T
-        return pa.table({"a": a, "b": b})
+        return pa.table({"a": docs.take(pa.array(a)), "b": docs.take(pa.array(b))})
 
     return run
 
@@ -165,17 +170,19 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     """The group of near-duplicates that each document belongs to.
 
     ``documents`` has ``doc_id`` and ``text``; other columns are ignored. The
-    result has one row per input row: ``doc_id`` and ``group_id``, the smallest
+    result has one row per input row: ``doc_id``, ``digest`` (:func:`text_digest`),
+    ``kept``, true for one document of each group, and ``group_id``, the smallest
     id among the documents that a chain of pairs of at least ``similarity``,
     weighted or plain, connects with it, itself included. Texts without words, null ones too, are
-    similar to none. Rows with one id are one document; a null id comes first.
+    similar to none. Rows with one id and one text are one document; an id with
+    several texts, or a null one, links nothing. A null id comes first.
     An empty table gives none.
     """
     spark = documents.sparkSession
     ship_package(spark)
     docs = documents.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("doc"),
-        F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("digest"),
+        text_digest(F.col("text")).alias("digest"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
     known, weights = frequent_words(docs)
@@ -197,18 +204,19 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     )
     links = (
         docs.join(members, ["doc", "digest"]).dropDuplicates(["doc", "digest"])
-        .select("doc", "text", F.explode("tasks").alias("task"))
-        .groupBy("task").applyInArrow(link(known, weights, similarity), "a long, b long")
+        .select("doc", "digest", "text", F.explode("tasks").alias("task"))
+        .groupBy("task").applyInArrow(link(known, weights, similarity), "a struct<doc: long, digest: string>, b struct<doc: long, digest: string>")
     )
-    copies = keys.join(texts.select("digest", F.col("doc").alias("first")), "digest").select(F.col("doc").alias("a"), F.col("first").alias("b"))
-    groups = components(links.unionByName(copies))
-    return (
-        docs.select("doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
-        .select(*(F.when(c != -(2**63), c).alias(n) for n, c in (("doc_id", F.col("doc")), ("group_id", F.coalesce("root", "doc")))))
+    groups = components(links).select(F.col("node.digest").alias("digest"), "root")
+    firsts = texts.select("digest", F.struct("doc", "digest").alias("own")).join(groups, "digest", "left").select("digest", F.coalesce("root", "own").alias("first"))
+    rows = spark.read.parquet(f"{folder}/keys").select("doc", "digest").join(firsts, "digest", "left")
+    first, own_id = F.coalesce("first", F.struct("doc", "digest")), lambda c: F.when(c != -(2**63), c)
+    return rows.select(
+        own_id(F.col("doc")).alias("doc_id"), "digest", own_id(first["doc"]).alias("group_id"),
+        ((first["doc"] == F.col("doc")) & (first["digest"] == F.col("digest"))).alias("kept"),
     )
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near-duplicates, and whether it is the one to keep."""
-    found = near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("group_id")))
+    return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet")).select("doc_id", "group_id", "kept")

@@ -1,9 +1,11 @@
 import os
 import sys
+from collections import Counter
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
 
 import corpus_pipeline
+from demandgrid.llm.mixing import PASSES
 
 
 def test_stages_keep_the_columns_and_take_effect(spark, data_root):
@@ -20,3 +22,14 @@ def test_empty_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").limit(0)
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, f"{data_root}/sf0.01").count() == 0, name
+
+
+def test_null_and_repeated_ids_lose_no_text(spark):
+    """Made-up texts: five unrelated ones without an id, five under one id, and copies of two of them."""
+    texts = [" ".join(f"t{i}x{k}" for k in range(40)) for i in range(10)]
+    rows = [(None if i < 5 else 7, t, "web") for i, t in enumerate(texts)] + [(None, texts[0], "web"), (8, texts[1], "web"), (9, texts[6] + " more", "web")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert sorted(r["text"] for r in kept.collect()) == sorted(texts)
+    mixed = Counter(r["text"] for r in corpus_pipeline.mix_sources(spark, kept, "").collect())
+    assert set(mixed) <= set(texts) and max(mixed.values()) <= PASSES
