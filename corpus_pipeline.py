@@ -40,9 +40,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Texts without the strings that repeat earlier ones; a character that was cut in two goes as well."""
-    kept = F.col("kept").cast("string")
-    whole = F.when(F.col("n_removed") == 0, kept).otherwise(F.replace(F.make_valid_utf8(kept), F.lit("\ufffd"), F.lit("")))
-    cut = remove_repeats(docs).withColumn("text", whole)
+    cut = remove_repeats(docs, whole=True).withColumn("text", F.col("kept").cast("string"))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -264,7 +264,13 @@ def maximal_repeats(table: pa.Table) -> pa.Table:
     return pa.table({"doc": doc[who], "place": place[who], "behind": reach[0][who], "ahead": reach[1][who]})
 
 
-def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def whole_characters(text: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """``gone`` with all bytes of each UTF-8 character that it holds a part of."""
+    character = np.cumsum((text & 0xC0) != 0x80)
+    return (np.bincount(character[gone], minlength=character[-1] + 1) > 0)[character]
+
+
+def cut(batches: Iterator[pa.RecordBatch], whole: bool = False) -> Iterator[pa.RecordBatch]:
     """Texts without their repeated ranges, with the counts of what went."""
     for batch in batches:
         data, offsets = utf8(batch["text"])
@@ -280,6 +286,7 @@ def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(a):
                 change = np.bincount(a, minlength=len(text) + 1) - np.bincount(b, minlength=len(text) + 1)
                 gone = np.cumsum(change[:-1]) > 0
+                gone = whole_characters(text, gone) if whole else gone
                 removed.append(int(gone.sum()))
                 spans.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
                 text = text[~gone]
@@ -298,13 +305,13 @@ def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
+def remove_repeats(documents: DataFrame, whole: bool = False) -> DataFrame:
     """Remove each byte covered by a ``SPAN``-byte string that also starts earlier in the corpus.
 
     ``documents`` has ``doc_id`` and ``text``. The result has one row per input
     row: its other columns, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal
     removed runs) and ``kept``, the remaining bytes, which may cut a character
-    in two. Columns that have one of these names are replaced. Null texts count as empty, texts shorter than
+    in two; if ``whole``, what is left of such a character is removed as well. Columns that have one of these names are replaced. Null texts count as empty, texts shorter than
     ``SPAN`` bytes stay whole, and a null id comes before all others. Different
     texts under one id are ordered by checksum; an exact repeat of a row is
     the same document, so it gets the same result. An empty table gives none.
@@ -350,7 +357,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     result = StructType([StructField("row", others.schema), *(StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")), StructField("kept", BinaryType())])
     return (
         docs.join(gone, ["doc", "tie"], "left").withColumns(none)
-        .mapInArrow(cut, result).select("row.*", "n_bytes", "n_removed", "n_spans", "kept")
+        .mapInArrow(lambda batches: cut(batches, whole), result).select("row.*", "n_bytes", "n_removed", "n_spans", "kept")
     )
 
 

@@ -33,3 +33,12 @@ def test_null_and_repeated_ids_lose_no_text(spark):
     assert sorted(r["text"] for r in kept.collect()) == sorted(texts)
     mixed = Counter(r["text"] for r in corpus_pipeline.mix_sources(spark, kept, "").collect())
     assert set(mixed) <= set(texts) and max(mixed.values()) <= PASSES
+
+
+def test_cutting_repeats_leaves_other_characters_as_they_are(spark):
+    """Made-up texts: the repeat begins and ends inside a character, and the second text holds U+FFFD of its own."""
+    passage = " ".join(str(n * n) for n in range(100, 140))
+    texts = [f"first \u00a9{passage}\u00e9 end", f"\ufffd second \u00e9{passage}\u00ea last \ufffd"]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    found = corpus_pipeline.cut_repeats(spark, docs, "").orderBy("doc_id").collect()
+    assert [r["text"] for r in found] == [texts[0], "\ufffd second  last \ufffd"]
