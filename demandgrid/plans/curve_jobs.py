@@ -7,14 +7,11 @@ R-squared (unfloored) on its own rows and on all test rows.
 
 The linear fits share one Spark aggregation: training rows are grouped by
 (iteration, share segment, feature pattern), and each fit sums the segments
-up to its share. The trees are fitted by pyspark.ml, a few at a time; the
-share that takes every training row is fitted once for all iterations.
+up to its share. The trees grow together in shared passes over such groups.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +19,10 @@ from pyspark.sql import functions as F
 from demandgrid.functions import features as FT
 from demandgrid.models.linear import fit_least_squares
 from demandgrid.models.patterns import collect_patterns
-from demandgrid.models.tree import TREE_TEMPLATES, fit_tree
+from demandgrid.models.tree import FEATURE_SHARE, MIN_LEAF, TREE_TEMPLATES, grow, row_stats, share_of, tree_r2
 from demandgrid.operators.encode import fit_vocabulary, with_indices
 from demandgrid.operators.splits import HOLDOUT_SEED, holdout_folds
-from demandgrid.plans.tuning_jobs import PARALLEL_FITS, calendar_split, r2_of
+from demandgrid.plans.tuning_jobs import calendar_split
 from demandgrid.session import cut_lineage
 
 SHARES = (0.1, 0.325, 0.55, 0.775, 1.0)
@@ -72,22 +69,19 @@ def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
             w = fit_least_squares(sub)
             rows.append(("linear", it, size, sub.r2(w), test_pat.r2(w)))
 
-    # Tree fits. A share that takes every training row fits the same rows in
-    # every iteration (only their order differs), so it is fitted once.
-    def tree_point(key):
-        it, k = key
-        subset = placed.where((F.col("iteration") == it) & (F.col("segment") <= k))
-        fit = fit_tree(subset, TREE_TEMPLATES)
-        return r2_of(fit.predict(subset)), r2_of(fit.predict(test))
-
+    # All trees grow together. A share that takes every training row fits the same
+    # rows in every iteration (only their order differs), so it is fitted once.
     keys = [(it, k) for it in range(ITERATIONS) for k in range(len(sizes))]
     whole = {k for k, size in enumerate(sizes) if size >= cut}
     distinct = [(it, k) for it, k in keys if it == 0 or k not in whole]
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        scores = dict(zip(distinct, pool.map(tree_point, distinct)))
+    trees = F.array(*[F.struct(F.lit(i).alias("tree"), F.lit(it).alias("it"), F.lit(k).alias("k")) for i, (it, k) in enumerate(distinct)])
+    points = placed.groupBy("iteration", "segment", *TREE_TEMPLATES).agg(*row_stats()).select("*", F.inline(trees))
+    points = points.where("it = iteration and segment <= k").drop("iteration", "segment")
+    points = points.unionByName(test.groupBy(*TREE_TEMPLATES).agg(*row_stats(scored=True)).select("*", F.inline(trees)))
+    points = points.select("*", F.lit(share_of(FEATURE_SHARE, TREE_TEMPLATES)).alias("share"), F.lit(MIN_LEAF).alias("min_leaf"))
+    scores = {distinct[r.tree]: (r.train_r2, r.scored_r2) for r in tree_r2(grow(points, TREE_TEMPLATES)).collect()}
     for it, k in keys:
-        train_r2, test_r2 = scores[(it, k) if (it, k) in scores else (0, k)]
-        rows.append(("dtr", it, sizes[k], train_r2, test_r2))
+        rows.append(("dtr", it, sizes[k], *scores[(it, k) if (it, k) in scores else (0, k)]))
     return spark.createDataFrame(
         rows, "model string, iteration int, train_rows bigint, train_r2 double, test_r2 double"
     )

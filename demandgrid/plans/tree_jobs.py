@@ -26,7 +26,7 @@ def tree_predictions(fit: TreeFit, test: DataFrame) -> DataFrame:
 
 
 def tree_regression_experiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One regression tree (leaves of at least 2 rows, about 90% of features per
+    """One regression tree (leaves of at least 2 rows, about 90% of templates per
     split); predictions for every test row, with the scores stored alongside."""
     train, test, cut = tree_split(spark, data_dir)
     fit = fit_tree(train, TREE_TEMPLATES)
@@ -40,5 +40,4 @@ def tree_regression_experiment_job(spark: SparkSession, data_dir: str) -> DataFr
 def tree_nodes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted tree of the tree experiment as a node table."""
     train, _, _ = tree_split(spark, data_dir)
-    fit = fit_tree(train, TREE_TEMPLATES)
-    return tree_nodes(spark, fit, run_folder(spark, "tree_nodes"))
+    return tree_nodes(fit_tree(train, TREE_TEMPLATES))

@@ -9,15 +9,13 @@ on all training rows and scored on the test rows.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandgrid.functions import features as FT
 from demandgrid.models.linear import LinearModel, fit_scheduled_descent_grid
 from demandgrid.models.patterns import collect_patterns
-from demandgrid.models.tree import SPARK_MAX_DEPTH, TREE_TEMPLATES, fit_tree, leaf_count
+from demandgrid.models.tree import TREE_TEMPLATES, fit_tree, grow, row_stats, share_of, tree_r2
 from demandgrid.operators.encode import feature_frame, fit_vocabulary, with_indices
 from demandgrid.operators.metrics import experiment_scores, floor_at_zero, r2_from_sums
 from demandgrid.operators.splits import train_cut, train_test
@@ -32,7 +30,6 @@ LINEAR_POWER_T = (0.05, 0.1, 0.2)
 TREE_MAX_FEATURES = ("0.7", "0.9", "sqrt")
 TREE_MAX_DEPTH = (10, 50, 100)
 TREE_MIN_LEAF = (2, 5, 10)
-PARALLEL_FITS = 4
 
 
 def validation_split(train: DataFrame, cut: int):
@@ -90,31 +87,24 @@ def tuned_linear_experiment_job(spark: SparkSession, data_dir: str) -> DataFrame
     return tuned_linear(spark, data_dir)[0]
 
 
-def _tree_grid(spark: SparkSession, data_dir: str):
-    train, test, cut = calendar_split(spark, data_dir)
-    fitting, validation, _ = validation_split(train, cut)
-    keys = sorted({(mf, min(d, SPARK_MAX_DEPTH), leaf) for mf in TREE_MAX_FEATURES for d in TREE_MAX_DEPTH for leaf in TREE_MIN_LEAF})
-
-    def score(key):
-        mf, depth, leaf = key
-        fit = fit_tree(fitting, TREE_TEMPLATES, max_depth=depth, min_leaf=leaf, feature_share=mf)
-        return key, r2_of(fit.predict(validation)), leaf_count(fit)
-
-    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        scored = {key: (r2, leaves) for key, r2, leaves in pool.map(score, keys)}
-    grid = []
-    for mf in TREE_MAX_FEATURES:
-        for d in TREE_MAX_DEPTH:
-            for leaf in TREE_MIN_LEAF:
-                r2, _ = scored[(mf, min(d, SPARK_MAX_DEPTH), leaf)]
-                grid.append((mf, d, leaf, r2))
-    best = min(grid, key=lambda g: (-g[3], g[1], g[2], g[0]))
-    return grid, best, train, test, cut
+def _tree_grid(fitting: DataFrame, validation: DataFrame) -> list[tuple]:
+    """(max_features, max_depth, min_leaf, validation R-squared) of all settings.
+
+    One growth of a tree for each feature share and leaf size serves all depth limits.
+    """
+    settings = [(mf, leaf) for mf in TREE_MAX_FEATURES for leaf in TREE_MIN_LEAF]
+    points = fitting.groupBy(*TREE_TEMPLATES).agg(*row_stats()).unionByName(validation.groupBy(*TREE_TEMPLATES).agg(*row_stats(scored=True)))
+    trees = [F.struct(F.lit(i).alias("tree"), F.lit(share_of(mf, TREE_TEMPLATES)).alias("share"), F.lit(leaf).alias("min_leaf")) for i, (mf, leaf) in enumerate(settings)]
+    grown = grow(points.select("*", F.inline(F.array(*trees))), TREE_TEMPLATES, max(TREE_MAX_DEPTH))
+    scores = {(*settings[r.tree], d): r.scored_r2 for d in TREE_MAX_DEPTH for r in tree_r2(grown, d).collect()}
+    return [(mf, d, leaf, scores.get((mf, leaf, d), 0.0)) for mf in TREE_MAX_FEATURES for d in TREE_MAX_DEPTH for leaf in TREE_MIN_LEAF]
 
 
 def tuned_tree(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(grid table, test scores of the refitted best point) of the tree search."""
-    grid, best, train, test, cut = _tree_grid(spark, data_dir)
+    train, test, cut = calendar_split(spark, data_dir)
+    grid = _tree_grid(*validation_split(train, cut)[:2])
+    best = min(grid, key=lambda g: (-g[3], g[1], g[2], g[0]))
     fit = fit_tree(train, TREE_TEMPLATES, max_depth=best[1], min_leaf=best[2], feature_share=best[0])
     predictions = fit.predict(test).withColumn("prediction", floor_at_zero(F.col("raw_prediction")))
     target = f"{run_folder(spark, 'tuned_tree')}/scores"

@@ -107,14 +107,14 @@ def test_scheduled_descent_approaches_least_squares(linear_setup):
     assert pat.sse(out[(0.3, 0.05, 300)]) == pytest.approx(exact, rel=1e-3)
 
 
-def test_tree_laws(spark, linear_setup, tmp_path):
+def test_tree_laws(spark, linear_setup):
     feats, train, test, _, _ = linear_setup
     fit = fit_tree(train, TREE_TEMPLATES)
     pred = fit.predict(test).toPandas()
     top = train.agg(F.max("num_pickups")).first()[0]
     assert ((pred.raw_prediction >= 0) & (pred.raw_prediction <= top)).all()
     assert (pred.groupby(list(TREE_TEMPLATES)).raw_prediction.nunique() == 1).all()
-    nodes = tree_nodes(spark, fit, str(tmp_path)).toPandas()
+    nodes = tree_nodes(fit).toPandas()
     root = nodes[nodes.parent_id.isna()]
     assert len(root) == 1 and root.row_count.iloc[0] == train.count()
     assert nodes[nodes.is_leaf].row_count.min() >= 2
@@ -131,7 +131,7 @@ def test_tree_laws(spark, linear_setup, tmp_path):
 def test_feature_shares_grow_different_trees(linear_setup):
     _, train, _, _, _ = linear_setup
     fits = [fit_tree(train, TREE_TEMPLATES, max_depth=6, feature_share=share) for share in ("0.7", "0.9", "sqrt")]
-    splits = {fit.forest.trees[0].toDebugString.split("\n", 1)[1] for fit in fits}
+    splits = {str(sorted(map(str, tree_nodes(fit).select("node_id", "split_feature", "split_rule").collect()))) for fit in fits}
     assert len(splits) == 3
 
 
