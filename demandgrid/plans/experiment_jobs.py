@@ -29,14 +29,16 @@ SVR_GRID_EPSILON = (0.01, 0.1, 1.0, 10.0)
 SVR_GRID_TOLERANCE = 1e-3
 
 
-def _encoded(train: DataFrame, test: DataFrame, cut: int):
-    vocab = fit_vocabulary(train, FT.CALENDAR_TEMPLATES)
+def _encoded(train: DataFrame, test: DataFrame, cut: int, templates):
+    vocab = fit_vocabulary(train, templates)
     return with_indices(train, vocab), with_indices(test, vocab), cut, vocab
 
 
-def svr_scores(spark: SparkSession, split, kind: str = "rbf", c: float = SVR_C, epsilon: float = SVR_EPSILON, name: str = "svr") -> DataFrame:
+def svr_scores(
+    spark: SparkSession, split, kind: str = "rbf", c: float = SVR_C, epsilon: float = SVR_EPSILON, name: str = "svr", templates=FT.CALENDAR_TEMPLATES
+) -> DataFrame:
     """Fit on the training rows of ``split`` (train, test, cut) and score the test rows."""
-    train, test, cut, vocab = _encoded(*split)
+    train, test, cut, vocab = _encoded(*split, templates)
     points = svr.point_set(train)
     # The point set already holds the distinct token sets; landmarks come from it.
     feature_map = svr.nystroem(kind, svr.pick_landmarks(points.frame), 1.0 / max(vocab.size, 1))
@@ -55,11 +57,11 @@ def svr_experiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return svr_scores(spark, calendar_split(spark, data_dir))
 
 
-def tuned_svr(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(grid table, test scores of the refitted best point) of the SVR search."""
-    train, test, cut = calendar_split(spark, data_dir)
+def search_svr(spark: SparkSession, split, templates=FT.CALENDAR_TEMPLATES) -> tuple[DataFrame, DataFrame]:
+    """(grid table, test scores of the refitted best point) on ``split`` (train, test, last training id)."""
+    train, test, cut = split
     fitting, validation, _ = validation_split(train, cut)
-    vocab = fit_vocabulary(fitting, FT.CALENDAR_TEMPLATES)
+    vocab = fit_vocabulary(fitting, templates)
     fit_rows, val_rows = with_indices(fitting, vocab), with_indices(validation, vocab)
     fit_points, val_points = svr.point_set(fit_rows), svr.point_set(val_rows)
     landmarks = svr.pick_landmarks(fit_points.frame)
@@ -74,19 +76,25 @@ def tuned_svr(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     fit_points.release()
     val_points.release()
     best = min(grid, key=lambda g: (-g[3], svr.KERNELS.index(g[0]), g[1], g[2]))
-    scores = svr_scores(spark, (train, test, cut), kind=best[0], c=best[1], epsilon=best[2], name="autosvr")
+    scores = svr_scores(spark, (train, test, cut), kind=best[0], c=best[1], epsilon=best[2], name="autosvr", templates=templates)
     rows = [(k, c, e, r2, (k, c, e) == best[:3]) for k, c, e, r2 in grid]
     table = spark.createDataFrame(rows, "kernel string, C double, epsilon double, validation_r2 double, chosen boolean")
     return table, scores
 
 
+def tuned_svr(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The SVR search on the calendar templates."""
+    return search_svr(spark, calendar_split(spark, data_dir))
+
+
 def tuned_svr_experiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """80-point SVR search over C, epsilon and four kernels on a chronological validation split."""
     return tuned_svr(spark, data_dir)[0]
 
 
-def neural_network_scores(spark: SparkSession, data_dir: str, hidden: int = nnr.HIDDEN_UNITS) -> DataFrame:
-    train, test, cut, vocab = _encoded(*calendar_split(spark, data_dir))
+def network_scores(spark: SparkSession, split, templates=FT.CALENDAR_TEMPLATES, hidden: int = nnr.HIDDEN_UNITS) -> DataFrame:
+    """Train on the training rows of ``split`` (train, test, last training id) and score the test rows."""
+    train, test, cut, vocab = _encoded(*split, templates)
     net, errors = nnr.train_network(train, vocab.size, hidden=hidden)
     folder = run_folder(spark, "neural_network")
     replace_table(spark.createDataFrame(list(enumerate(errors)), "epoch int, training_mse double"), f"{folder}/epochs")
@@ -97,6 +105,10 @@ def neural_network_scores(spark: SparkSession, data_dir: str, hidden: int = nnr.
     return experiment_scores(read_table(spark, f"{folder}/predictions"), "nnr", cut)
 
 
+def neural_network_scores(spark: SparkSession, data_dir: str, hidden: int = nnr.HIDDEN_UNITS) -> DataFrame:
+    return network_scores(spark, calendar_split(spark, data_dir), hidden=hidden)
+
+
 def neural_network_experiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sigmoid network with one hidden layer, three epochs, scored on the test rows."""
     return neural_network_scores(spark, data_dir)

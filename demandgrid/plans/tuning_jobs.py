@@ -9,6 +9,8 @@ on all training rows and scored on the test rows.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,10 +61,18 @@ def _descent_model(train: DataFrame, templates, eta0: float, power_t: float, n_i
     return LinearModel(vocab.tokens, tuple(templates), w)
 
 
-def tuned_linear(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(grid table, test scores of the refitted best point) of the linear search."""
-    templates = FT.CALENDAR_TEMPLATES
-    train, test, cut = calendar_split(spark, data_dir)
+@dataclass
+class LinearSearch:
+    """The grid of a linear search and the best point's refit on all training rows, with its test scores."""
+
+    grid: DataFrame
+    scores: DataFrame
+    model: LinearModel
+
+
+def search_linear(spark: SparkSession, split, templates=FT.CALENDAR_TEMPLATES) -> LinearSearch:
+    """Search the linear model's settings on the training rows of ``split`` (train, test, last training id)."""
+    train, test, cut = split
     fitting, validation, _ = validation_split(train, cut)
     vocab = fit_vocabulary(fitting, templates)
     fit_pat = collect_patterns(with_indices(fitting, vocab), vocab.size, len(templates))
@@ -79,7 +89,18 @@ def tuned_linear(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     target = f"{run_folder(spark, 'tuned_linear')}/scores"
     replace_table(experiment_scores(predictions, "autolinear", cut), target)
     table = spark.createDataFrame(rows, "n_iter int, eta0 double, power_t double, validation_r2 double, chosen boolean")
-    return table, read_table(spark, target)
+    return LinearSearch(table, read_table(spark, target), model)
+
+
+def tuned_linear(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(grid table, test scores of the refitted best point) of the linear search."""
+    search = search_linear(spark, calendar_split(spark, data_dir))
+    return search.grid, search.scores
+
+
+def tuned_linear_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of every token in the linear model that the search chose and refitted, plus the intercept."""
+    return search_linear(spark, calendar_split(spark, data_dir)).model.weights_frame(spark)
 
 
 def tuned_linear_experiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,25 +108,25 @@ def tuned_linear_experiment_job(spark: SparkSession, data_dir: str) -> DataFrame
     return tuned_linear(spark, data_dir)[0]
 
 
-def _tree_grid(fitting: DataFrame, validation: DataFrame) -> list[tuple]:
+def _tree_grid(fitting: DataFrame, validation: DataFrame, templates) -> list[tuple]:
     """(max_features, max_depth, min_leaf, validation R-squared) of all settings.
 
     One growth of a tree for each feature share and leaf size serves all depth limits.
     """
     settings = [(mf, leaf) for mf in TREE_MAX_FEATURES for leaf in TREE_MIN_LEAF]
-    points = fitting.groupBy(*TREE_TEMPLATES).agg(*row_stats()).unionByName(validation.groupBy(*TREE_TEMPLATES).agg(*row_stats(scored=True)))
-    trees = [F.struct(F.lit(i).alias("tree"), F.lit(share_of(mf, TREE_TEMPLATES)).alias("share"), F.lit(leaf).alias("min_leaf")) for i, (mf, leaf) in enumerate(settings)]
-    grown = grow(points.select("*", F.inline(F.array(*trees))), TREE_TEMPLATES, max(TREE_MAX_DEPTH))
+    points = fitting.groupBy(*templates).agg(*row_stats()).unionByName(validation.groupBy(*templates).agg(*row_stats(scored=True)))
+    trees = [F.struct(F.lit(i).alias("tree"), F.lit(share_of(mf, templates)).alias("share"), F.lit(leaf).alias("min_leaf")) for i, (mf, leaf) in enumerate(settings)]
+    grown = grow(points.select("*", F.inline(F.array(*trees))), templates, max(TREE_MAX_DEPTH))
     scores = {(*settings[r.tree], d): r.scored_r2 for d in TREE_MAX_DEPTH for r in tree_r2(grown, d).collect()}
     return [(mf, d, leaf, scores.get((mf, leaf, d), 0.0)) for mf in TREE_MAX_FEATURES for d in TREE_MAX_DEPTH for leaf in TREE_MIN_LEAF]
 
 
-def tuned_tree(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(grid table, test scores of the refitted best point) of the tree search."""
-    train, test, cut = calendar_split(spark, data_dir)
-    grid = _tree_grid(*validation_split(train, cut)[:2])
+def search_tree(spark: SparkSession, split, templates=TREE_TEMPLATES) -> tuple[DataFrame, DataFrame]:
+    """(grid table, test scores of the refitted best point) on ``split`` (train, test, last training id)."""
+    train, test, cut = split
+    grid = _tree_grid(*validation_split(train, cut)[:2], templates)
     best = min(grid, key=lambda g: (-g[3], g[1], g[2], g[0]))
-    fit = fit_tree(train, TREE_TEMPLATES, max_depth=best[1], min_leaf=best[2], feature_share=best[0])
+    fit = fit_tree(train, templates, max_depth=best[1], min_leaf=best[2], feature_share=best[0])
     predictions = fit.predict(test).withColumn("prediction", floor_at_zero(F.col("raw_prediction")))
     target = f"{run_folder(spark, 'tuned_tree')}/scores"
     replace_table(experiment_scores(predictions, "autodtr", cut), target)
@@ -116,6 +137,11 @@ def tuned_tree(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return table, read_table(spark, target)
 
 
+def tuned_tree(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The tree search on the calendar templates."""
+    return search_tree(spark, calendar_split(spark, data_dir))
+
+
 def tuned_tree_experiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """27-point search over feature share, depth limit and leaf size of the tree."""
     return tuned_tree(spark, data_dir)[0]
