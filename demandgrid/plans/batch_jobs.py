@@ -1,9 +1,7 @@
 """Many experiments on one panel, each with its own model, features and amount of data.
 
-The panel and its features are built once. Linear models need only sums by
-feature pattern; these are added up once for each range of ids between two
-training ends, so that every dataset size and training cap is a sum of the
-first few ranges.
+The panel and its features are built once, and the linear models of a feature
+preset share one aggregation, whatever their dataset sizes and training caps.
 """
 
 from __future__ import annotations
@@ -11,21 +9,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandgrid.functions import features as FT
 from demandgrid.models.baselines import ZONE_HOUR_KEYS, ZONE_KEYS, mean_predictions
 from demandgrid.models.clusters import fit_clusters
-from demandgrid.models.linear import LinearModel, fit_least_squares
-from demandgrid.models.patterns import collect_patterns
 from demandgrid.models.tree import fit_tree
-from demandgrid.operators.encode import feature_frame, fit_vocabulary, with_indices
+from demandgrid.operators.encode import feature_frame
 from demandgrid.operators.metrics import experiment_scores, floor_at_zero
 from demandgrid.operators.splits import train_cut
 from demandgrid.plans import inputs
 from demandgrid.plans.experiment_jobs import network_scores, search_svr, svr_scores
+from demandgrid.plans.linear_jobs import fit_linear_to_ends
 from demandgrid.plans.tree_jobs import tree_predictions
 from demandgrid.plans.tuning_jobs import search_linear, search_tree
 from demandgrid.session import cut_lineage, run_folder
@@ -66,21 +62,6 @@ class Experiment:
         return (min(cut, self.max_train) if capped else cut), cut, size
 
 
-def _linear_models(rows: DataFrame, templates, ends: list[int]) -> dict[int, tuple[LinearModel, int]]:
-    """The least-squares model and its number of tokens for every last training id."""
-    vocab = fit_vocabulary(rows.where(F.col("id") <= ends[-1]), templates)
-    part = sum((F.col("id") > end).cast("int") for end in ends)
-    ranges = with_indices(rows.where(F.col("id") <= ends[-1]), vocab).withColumn("range", part)
-    patterns = collect_patterns(ranges, vocab.size, len(templates), group="range")
-    found = {}
-    for k, end in enumerate(ends):
-        known = patterns.subset(patterns.groups <= k)
-        tokens = int((np.unique(known.idx) < vocab.size).sum())
-        # Tokens that only later rows have keep a weight of 0.
-        found[end] = LinearModel(vocab.tokens, tuple(templates), fit_least_squares(known)), tokens
-    return found
-
-
 def _scores(spark: SparkSession, experiment: Experiment, split, templates, tokens: int) -> tuple[DataFrame, int | None]:
     """(scores row, hidden units) of a model that is fitted on its own."""
     train, test, last = split
@@ -106,7 +87,7 @@ def run_experiments(spark: SparkSession, panel: DataFrame, hourly: DataFrame, ex
     linear = {}
     for preset in {e.preset for e in experiments if e.model == "linear" and e.preset != 3}:
         ends = sorted({e.bounds(count)[0] for e in experiments if e.model == "linear" and e.preset == preset})
-        linear[preset] = _linear_models(rows, FT.PRESETS[preset], ends)
+        linear[preset] = fit_linear_to_ends(rows, FT.PRESETS[preset], ends)
 
     results = []
     for number, experiment in enumerate(experiments, start=1):
@@ -121,7 +102,7 @@ def run_experiments(spark: SparkSession, panel: DataFrame, hourly: DataFrame, ex
                 clusters = fit_clusters(train, FT.PRESETS[2])
                 train, test = (cut_lineage(clusters.assign(part, out=FT.CLUSTER)) for part in (train, test))
             if experiment.model == "linear":
-                model, tokens = linear[preset][last] if preset != 3 else _linear_models(train, templates, [last])[last]
+                model, tokens = linear[preset][last] if preset != 3 else fit_linear_to_ends(train, templates, [last])[last]
                 predictions = model.predict(test).withColumn("prediction", floor_at_zero(F.col("raw_prediction")))
                 scores = experiment_scores(predictions, "linear", last)
             else:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,25 @@ def fit_linear(train: DataFrame, templates) -> tuple[LinearModel, Vocabulary]:
     return LinearModel(vocab.tokens, templates, fit_least_squares(pat)), vocab
 
 
+def fit_linear_to_ends(rows: DataFrame, templates, ends: list[int]) -> dict[int, tuple[LinearModel, int]]:
+    """The least-squares model of rows 1..end and its number of tokens, for every ``end``; the ends ascend.
+
+    Sums by feature pattern are added up once for each range of ids between two
+    ends, and each model takes the first few ranges.
+    """
+    vocab = fit_vocabulary(rows.where(F.col("id") <= ends[-1]), templates)
+    part = sum((F.col("id") > end).cast("int") for end in ends)
+    ranges = with_indices(rows.where(F.col("id") <= ends[-1]), vocab).withColumn("range", part)
+    patterns = collect_patterns(ranges, vocab.size, len(templates), group="range")
+    found = {}
+    for k, end in enumerate(ends):
+        known = patterns.subset(patterns.groups <= k)
+        tokens = int((np.unique(known.idx) < vocab.size).sum())
+        # Tokens that only later rows have keep a weight of 0.
+        found[end] = LinearModel(vocab.tokens, tuple(templates), fit_least_squares(known)), tokens
+    return found
+
+
 def linear_fit(panel: DataFrame, templates=FT.CALENDAR_TEMPLATES, hourly: DataFrame | None = None, cluster_col=None) -> LinearFit:
     feats = feature_frame(panel, templates, hourly=hourly, cluster_col=cluster_col)
     train, test, cut = train_test(feats)
