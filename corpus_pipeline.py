@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandgrid.llm import byte_bpe, quality_rules
@@ -22,8 +22,20 @@ from demandgrid.llm.repeats import remove_repeats
 from demandgrid.session import run_folder
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of each document, and all columns but the text as one, so that no name is in the way."""
+    others = [F.col(f"`{c.replace('`', '``')}`") for c in docs.columns if c != "text"]
+    return docs.select("doc_id", "text", F.struct(*others).alias("row"))
+
+
+def unpacked(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` from packed rows, some with new values."""
+    value = lambda c: changed.get(c, F.col("text") if c == "text" else F.col("row").getField(c))
+    return rows.select(*[value(c).alias(c) for c in docs.columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
+    """Documents that the quality rules keep; those without words, null texts too, go."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     return quality_rules.keep_good(docs, labels)
 
@@ -31,26 +43,36 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near-duplicates.
 
-    Ids may be null or repeated: a document is an id with its text.
+    Ids may be null or repeated: a document is an id with its text. Texts without
+    words are no near-duplicates, so each of these stays; of equal rows one does.
     """
     others = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("other"), F.col("digest").alias("other_text"))
     same = F.col("doc_id").eqNullSafe(F.col("other")) & (text_digest(F.col("text")) == F.col("other_text"))
-    return docs.join(others, same, "left_anti").dropDuplicates(["doc_id", "text"])
+    return unpacked(packed(docs).join(others, same, "left_anti").dropDuplicates(["doc_id", "text"]), docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Texts without the strings that repeat earlier ones; a character that was cut in two goes as well."""
-    cut = remove_repeats(docs, whole=True).withColumn("text", F.col("kept").cast("string"))
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Texts without the strings that repeat earlier ones; a character that was cut in two goes as well.
+
+    Null texts stay null. A column ``n_chars`` follows the new text.
+    """
+    rows = packed(docs).withColumn("no_text", F.col("text").isNull())
+    cut = remove_repeats(rows, whole=True).withColumn("text", F.when(~F.col("no_text"), F.col("kept").cast("string")))
+    changed = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
+    return unpacked(cut, docs, **changed)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it; equal ones as often as they are taken on average."""
+    """Each document as often as the mix of sources takes it; equal ones as often as they are taken on average.
+
+    Texts without words, null ones too, are taken as often as their whole source.
+    """
     mark = F.xxhash64("source", "text")
-    times = mix(docs.withColumn("doc_id", F.struct("doc_id", mark.alias("mark"))))
+    times = mix(docs.select(F.struct("doc_id", mark.alias("mark")).alias("doc_id"), "source", "text"))
     times = times.groupBy(F.col("doc_id.doc_id").alias("taken"), "doc_id.mark").agg(F.round(F.avg("times")).cast("int").alias("times")).where("times > 0")
-    repeated = docs.join(times, F.col("doc_id").eqNullSafe(F.col("taken")) & (mark == F.col("mark")))
-    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
+    own = F.xxhash64("row.source", "text")
+    repeated = packed(docs).join(times, F.col("doc_id").eqNullSafe(F.col("taken")) & (own == F.col("mark")))
+    return unpacked(repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))), docs)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
