@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from demandgrid.llm.batches import lists, pieces, utf8
 from demandgrid.llm.components import components
+from demandgrid.llm.hot_keys import join_by_size
 from demandgrid.llm.shingles import RARE, mix, shingles, words
 from demandgrid.session import run_folder, ship_package
 
@@ -41,7 +42,7 @@ _SEEDS = np.random.default_rng(11).integers(0, 2**63, BANDS * ROWS, dtype=np.uin
 
 def text_digest(text: Column) -> Column:
     """What tells texts apart; null counts as empty."""
-    return F.md5(F.coalesce(text, F.lit("")).cast("binary"))
+    return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,9 +188,9 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     )
     known, weights = frequent_words(docs)
     folder = run_folder(spark, "near-duplicates")
-    docs.mapInArrow(bucket_keys(known, weights), "doc long, digest string, keys array<long>").write.parquet(f"{folder}/keys")
+    docs.mapInArrow(bucket_keys(known, weights), "doc long, digest binary, keys array<long>").write.parquet(f"{folder}/keys")
     keys = spark.read.parquet(f"{folder}/keys").where("size(keys) > 0")
-    texts = keys.groupBy("digest").agg(F.min("doc").alias("doc"), F.min("keys").alias("keys"))
+    texts = keys.groupBy("digest").agg(F.min("doc").alias("doc"), F.first("keys").alias("keys"), F.count("*").alias("copies"))
     buckets = texts.select("digest", "doc", F.explode("keys").alias("key"))
     marks = [F.bit_xor(F.xxhash64("digest", F.lit(i))).alias(f"mark{i}") for i in range(2)]
     full = buckets.groupBy("key").agg(F.count("*").alias("n"), *marks).where("n > 1")
@@ -205,12 +206,15 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
     links = (
         docs.join(members, ["doc", "digest"]).dropDuplicates(["doc", "digest"])
         .select("doc", "digest", "text", F.explode("tasks").alias("task"))
-        .groupBy("task").applyInArrow(link(known, weights, similarity), "a struct<doc: long, digest: string>, b struct<doc: long, digest: string>")
+        .groupBy("task").applyInArrow(link(known, weights, similarity), "a struct<doc: long, digest: binary>, b struct<doc: long, digest: binary>")
     )
     groups = components(links).select(F.col("node.digest").alias("digest"), "root")
-    firsts = texts.select("digest", F.struct("doc", "digest").alias("own")).join(groups, "digest", "left").select("digest", F.coalesce("root", "own").alias("first"))
-    rows = spark.read.parquet(f"{folder}/keys").select("doc", "digest").join(firsts, "digest", "left")
-    first, own_id = F.coalesce("first", F.struct("doc", "digest")), lambda c: F.when(c != -(2**63), c)
+    firsts = texts.select("digest", "copies", F.struct("doc", "digest").alias("own")).join(groups, "digest", "left")
+    firsts.select("digest", "copies", F.coalesce("root", "own").alias("first")).write.parquet(f"{folder}/firsts")
+    rows = join_by_size(keys.select("doc", "digest"), spark.read.parquet(f"{folder}/firsts"), "digest", "copies", keys.count()).drop("copies")
+    alone = spark.read.parquet(f"{folder}/keys").where("size(keys) = 0").select("doc", "digest", F.struct("doc", "digest").alias("first"))
+    rows = rows.select(alone.columns).unionByName(alone)
+    first, own_id = F.col("first"), lambda c: F.when(c != -(2**63), c)
     return rows.select(
         own_id(F.col("doc")).alias("doc_id"), "digest", own_id(first["doc"]).alias("group_id"),
         ((first["doc"] == F.col("doc")) & (first["digest"] == F.col("digest"))).alias("kept"),

@@ -5,6 +5,8 @@ from collections import Counter
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
 
 import corpus_pipeline
+from pyspark.sql import functions as F
+
 from demandgrid.llm.mixing import PASSES
 
 
@@ -42,3 +44,22 @@ def test_cutting_repeats_leaves_other_characters_as_they_are(spark):
     docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
     found = corpus_pipeline.cut_repeats(spark, docs, "").orderBy("doc_id").collect()
     assert [r["text"] for r in found] == [texts[0], "\ufffd second  last \ufffd"]
+
+
+def test_any_column_name(spark, data_root):
+    """Made-up columns with names that the stages use themselves, or that need quoting, come through unchanged."""
+    names = ["other", "other_text", "times", "copy", "kept", "taken", "mark", "row", "digest", "n_bytes", "n_removed", "n_spans", "no_text", "quality", "key", "a.b", "c`d"]
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    docs = docs.select("*", *[F.concat(F.lit(f"{name} "), F.col("doc_id").cast("string")).alias(name) for name in names])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, f"{data_root}/sf0.001")
+        assert kept.columns == docs.columns, name
+        rows = kept.collect()
+        assert rows and all(row[c] == f"{c} {row['doc_id']}" for row in rows for c in names), name
+    assert corpus_pipeline.tokenise(spark, docs, "").count() == docs.count()
+
+
+def test_null_texts(spark):
+    docs = spark.createDataFrame([(1, None, "web", None), (2, None, "web", None), (3, "", "web", 0)], "doc_id long, text string, source string, n_chars long")
+    assert sorted(corpus_pipeline.cut_repeats(spark, docs, "").collect()) == sorted(docs.collect())
+    assert corpus_pipeline.keep_one_of_each(spark, docs, "").count() == 3
