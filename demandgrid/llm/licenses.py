@@ -1,11 +1,12 @@
 """License notices in texts, found through their rarest words.
 
-Each template is a run of words with its positions. Of every text only the
-words that occur in templates are kept, with their positions. How many texts
-hold each of them tells how rare it is in this corpus; a template is looked up
-by its rarest word. Wherever that word stands, the template's start follows
-from its position, the other words near it are held against their places in
-the template, and the key phrase must be there in full.
+Of every text only the words that occur in templates are kept, with their
+positions. How many texts hold each of them tells how rare it is in this corpus.
+An index lists each template under the rarest word of its key phrase, with the
+place that the word has in it. One pass looks up a text's words there: a word's
+place in the text and in a template give the template's start. The other words
+near it are held against their places in that template only, and its key phrase
+must be there in full. So a text costs as much with many templates as with few.
 """
 
 from __future__ import annotations
@@ -68,6 +69,22 @@ NOTICES = (
     Template("mpl-2", "mozilla public license version 2"),
     Template("unlicense", "under the unlicense"),
     Template("cc-by", "under cc by 4 0"),
+    Template("lgpl", "gnu lesser general public license"),
+    Template("agpl", "gnu affero general public license"),
+    Template("apache-2", "under the apache license"),
+    # Headings of license files.
+    Template("mit", "the mit license"),
+    Template("mit", "mit license copyright"),
+    Template("bsd", "bsd 2 clause license"),
+    Template("bsd", "bsd 3 clause license"),
+    # Tags in source files.
+    Template("mit", "spdx license identifier mit"),
+    Template("apache-2", "spdx license identifier apache 2 0"),
+    Template("bsd", "spdx license identifier bsd"),
+    Template("gpl", "spdx license identifier gpl"),
+    Template("lgpl", "spdx license identifier lgpl"),
+    Template("agpl", "spdx license identifier agpl"),
+    Template("mpl-2", "spdx license identifier mpl 2 0"),
     # Open licenses can have this line too, so it has a label of its own.
     Template("all-rights-reserved", "all rights reserved"),
 )
@@ -87,24 +104,42 @@ def template_words(text: Column, vocabulary: list[str]) -> Column:
     return F.transform(F.array(F.split(F.coalesce(text, F.lit("")), BETWEEN)), pick)[0]
 
 
-def places(found: Column, template: Template, rarity: dict[str, float]) -> Column:
-    """(start, share) of each place where the template's key phrase stands, with the share of its words in place."""
-    words, (first, last) = template.words, template.key_places
-    single = [i for i in range(first, last) if words.count(words[i]) == 1]
-    anchor = max(single, key=lambda i: rarity.get(words[i], float("inf")))
-    expected = F.array(*map(F.lit, words))
+def index(templates: tuple[Template, ...], rarity: dict[str, float]) -> dict[str, list[tuple[int, int]]]:
+    """(template number, place) of each template's anchor, under that word: the rarest that its key phrase has once."""
+    listed: dict[str, list[tuple[int, int]]] = {}
+    for number, template in enumerate(templates):
+        words, (first, last) = template.words, template.key_places
+        single = [i for i in range(first, last) if words.count(words[i]) == 1]
+        anchor = max(single, key=lambda i: rarity.get(words[i], float("inf")))
+        listed.setdefault(words[anchor], []).append((number, anchor))
+    return listed
+
+
+def places(found: Column, templates: tuple[Template, ...], rarity: dict[str, float]) -> Column:
+    """(template, start, share) of each place where a template's key phrase stands, with the share of its words in place."""
+    listed = index(templates, rarity)
+    entry = lambda number, at: F.struct(F.lit(number).alias("template"), F.lit(at).alias("at"))
+    postings = F.create_map(*[x for w, entries in listed.items() for x in (F.lit(w), F.array(*(entry(*e) for e in entries)))])
+    shape = lambda t: F.struct(F.array(*map(F.lit, t.words)).alias("words"), *(F.lit(i).alias(n) for n, i in zip(("first", "last"), t.key_places)))
+    shapes = F.array(*map(shape, templates))
+
+    def start(x: Column, k: Column) -> Column:
+        at = lambda p: F.struct(p["template"], (x["i"] - p["at"]).alias("start"), F.greatest(k - p["at"], F.lit(0)).alias("k"), F.get(shapes, p["template"]).alias("t"))
+        return F.transform(F.element_at(postings, x["w"]), at)
 
     def compare(hit: Column) -> Column:
-        start = hit["i"] - anchor
-        near = F.slice(found, F.greatest(hit["k"] - anchor, F.lit(0)) + 1, 2 * len(words))
-        fits = F.filter(near, lambda x: (x["i"] >= start) & (F.get(expected, x["i"] - start) == x["w"]))
-        in_key = lambda x: (x["i"] >= start + first) & (x["i"] < start + last)
+        words, first, last = (hit["t"][c] for c in ("words", "first", "last"))
+        near = F.slice(found, hit["k"] + 1, 2 * F.size(words))
+        fits = F.filter(near, lambda x: (x["i"] >= hit["start"]) & (F.get(words, x["i"] - hit["start"]) == x["w"]))
+        in_key = lambda x: (x["i"] >= hit["start"] + first) & (x["i"] < hit["start"] + last)
         row = lambda fit: F.struct(
-            start.cast("long").alias("start"), (F.size(fit) / len(words)).alias("share"), (F.size(F.filter(fit, in_key)) == last - first).alias("key")
+            hit["template"], hit["start"].cast("long").alias("start"), (F.size(fit) / F.size(words)).alias("share"),
+            (F.size(F.filter(fit, in_key)) == last - first).alias("key"),
         )
         return F.transform(F.array(fits), row)[0]
 
-    hits = F.filter(F.transform(found, lambda x, k: F.struct(x["w"].alias("w"), x["i"].alias("i"), k.alias("k"))), lambda x: x["w"] == words[anchor])
+    anchors = F.transform(found, lambda x, k: F.when(x["w"].isin(list(listed)), start(x, k)))
+    hits = F.flatten(F.filter(anchors, lambda x: x.isNotNull()))
     return F.filter(F.transform(hits, compare), lambda x: x["key"])
 
 
@@ -120,21 +155,22 @@ def scan_licenses(documents: DataFrame, phrases: tuple[Template, ...] = PHRASES,
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "licenses")
-    vocabulary = sorted({w for t in (*phrases, *notices) for w in t.words})
+    templates = (*phrases, *notices)
+    vocabulary = sorted({w for t in templates for w in t.words})
     documents.select("doc_id", template_words(F.col("text"), vocabulary).alias("x")).select("doc_id", "x.*").write.parquet(f"{folder}/words")
     rows = spark.read.parquet(f"{folder}/words")
     held = rows.select(F.explode(F.array_distinct(F.transform("found", lambda x: x["w"]))).alias("w")).groupBy("w").count()
     rarity = {w: 1 / n for w, n in held.collect()}  # at most a row for each word of the templates
 
-    def places_of(template: Template, least: float) -> Column:
-        name = F.lit(template.label).alias("label")
-        found = F.filter(places(F.col("found"), template, rarity), lambda p: p["share"] >= least)
-        return F.transform(found, lambda p: F.struct(name, p["start"].alias("start"), p["share"].alias("share")))
-
-    every = F.concat(*(places_of(t, 1.0) for t in phrases))
-    noticed = F.concat(*(places_of(t, SHARE) for t in notices))
+    label = F.array(*(F.lit(t.label) for t in templates))
+    named = F.transform(places(F.col("found"), templates, rarity), lambda p: F.struct(F.get(label, p["template"]).alias("label"), p["start"], p["share"], p["template"]))
     labels = lambda x: F.transform(x, lambda p: p["label"])
-    rows = rows.select("doc_id", F.col("n").alias("n_words"), every.alias("places"), noticed.alias("notices"))
+    is_phrase = lambda p: p["template"] < len(phrases)
+    kept = lambda wanted: F.transform(F.filter("named", wanted), lambda p: F.struct(p["label"], p["start"], p["share"]))
+    every = kept(lambda p: is_phrase(p) & (p["share"] == 1))
+    noticed = kept(lambda p: ~is_phrase(p) & (p["share"] >= SHARE))
+    rows = rows.select("doc_id", F.col("n").alias("n_words"), named.alias("named"))
+    rows = rows.select("doc_id", "n_words", every.alias("places"), noticed.alias("notices"))
     best = F.coalesce(F.array_max(F.transform("notices", lambda p: p["share"])), F.lit(0.0))
     return rows.select(
         "doc_id", "n_words", "places",

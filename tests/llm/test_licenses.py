@@ -1,7 +1,7 @@
 import random
 import re
 
-from demandgrid.llm.licenses import LOWER, PHRASES, UPPER, scan_licenses
+from demandgrid.llm.licenses import LOWER, NOTICES, PHRASES, SHARE, UPPER, scan_licenses
 
 
 def brute_force(text):
@@ -50,6 +50,13 @@ def test_one_line_notices(spark):
         "Licensed under CC BY 4.0.": ["cc-by"],
         "Licensed under CC BY-NC 4.0.": ["cc-by-nc"],
         "All rights reserved.": ["all-rights-reserved"],
+        "SPDX-License-Identifier: MIT": ["mit"],
+        "// SPDX-License-Identifier: Apache-2.0": ["apache-2"],
+        "# SPDX-License-Identifier: LGPL-2.1-only": ["lgpl"],
+        "The MIT License (MIT)": ["mit"],
+        "BSD 3-Clause License": ["bsd"],
+        "GNU Affero General Public License": ["agpl"],
+        "GNU Lesser General Public License": ["lgpl"],
         "All rights are reserved for members of the general public": [],
     }
     rows = [(i, f"Some text.\n{line}\nMore text.") for i, line in enumerate(lines)]
@@ -57,3 +64,29 @@ def test_one_line_notices(spark):
     assert [r["labels"] for r in found] == list(lines.values())
     assert [r["score"] for r in found] == [float(bool(x)) for x in lines.values()]
     assert [r["phrase_labels"] for r in found] == [x if x == ["cc-by-nc"] else [] for x in lines.values()]
+
+
+def test_same_labels_as_comparing_every_template_everywhere(spark):
+    """Made-up texts: pieces of all notices with words changed, left out or moved."""
+    rng = random.Random(13)
+    templates = (*PHRASES, *NOTICES)
+
+    def holds(words, template):
+        first, last = template.key_places
+        for start in range(-len(template.words), len(words)):
+            fits = [0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(template.words)]
+            if all(fits[first:last]) and sum(fits) >= (1 if template in PHRASES else SHARE) * len(fits):
+                return True
+        return False
+
+    texts, expected = [], []
+    for _ in range(400):
+        words = []
+        for template in rng.choices(templates, k=rng.randrange(4)):
+            piece = [rng.choice([w] * 12 + ["other", "license"]) for w in template.words[rng.choice([0, 0, 0, 2]) :]]
+            words += piece + ["x"] * rng.randrange(2)
+        texts.append(" ".join(words))
+        expected.append(sorted({t.label for t in templates if holds(words, t)}))
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["labels"] for r in found] == expected
+    assert len({label for labels in expected for label in labels}) > 8
