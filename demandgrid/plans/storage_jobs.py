@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandgrid.functions.calendar import month_label
@@ -57,6 +57,12 @@ def append_month(export_month: DataFrame, table_path: str, quarantine_path: str,
     replace_partition(null_counts(rows), quarantine_path, "month", month)
 
 
+def in_month(ts: Column, month: str) -> Column:
+    """True within the month 'yyyy-MM'; a plain range of times, so the scan reads only files that hold some."""
+    first = f"TIMESTAMP_NTZ '{month}-01 00:00:00'"
+    return (ts >= F.expr(first)) & (ts < F.expr(f"{first} + INTERVAL '1' MONTH"))
+
+
 def append_export_months(export: DataFrame, folder: str) -> DataFrame:
     """Append every month of ``export`` in time order; return the stored table.
 
@@ -65,7 +71,7 @@ def append_export_months(export: DataFrame, folder: str) -> DataFrame:
     """
     months = [r.month for r in with_month(export).select("month").distinct().orderBy("month").collect()]
     for month in months:
-        append_month(export.where(month_label(F.col("start_datetime")) == month), f"{folder}/panel", f"{folder}/quarantine", month)
+        append_month(export.where(in_month(F.col("start_datetime"), month)), f"{folder}/panel", f"{folder}/quarantine", month)
     return read_partitions(export.sparkSession, f"{folder}/panel")
 
 
@@ -119,3 +125,16 @@ def streaming_zone_hour_counts_job(spark: SparkSession, data_dir: str) -> DataFr
     source = inputs.stream_source(data_dir, inputs.TRIPS)
     stream_counts(spark, source, TRIP_SCHEMA, f"{folder}/counts", f"{folder}/checkpoint")
     return read_table(spark, f"{folder}/counts")
+
+
+def refresh_panel_with_new_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the panel table current while the trip log grows.
+
+    The log is read as a stream: each new file's trips are merged into the
+    stored counts, and the panel table is rewritten from these, not from all
+    trips. The panel after the last file is returned.
+    """
+    folder = run_folder(spark, "panel_refresh")
+    source = inputs.stream_source(data_dir, inputs.TRIPS)
+    stream_counts(spark, source, TRIP_SCHEMA, f"{folder}/counts", f"{folder}/checkpoint", panel_path=f"{folder}/panel")
+    return read_table(spark, f"{folder}/panel")

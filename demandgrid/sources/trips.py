@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from demandgrid.sources.files import read_typed
@@ -44,9 +44,10 @@ def ingest_trips(trips: DataFrame, out_path: str) -> IngestResult:
     de-duplication. Kept plus quarantined rows equal the input as a multiset.
     """
     ok = countable(trips)
-    replace_table(trips.where(ok), f"{out_path}/trips")
+    seen = Observation("trips read")
+    replace_table(trips.observe(seen, F.count(F.lit(1)).alias("rows")).where(ok), f"{out_path}/trips")
     replace_table(trips.where(~ok), f"{out_path}/quarantine")
     spark = trips.sparkSession
     kept = read_table(spark, f"{out_path}/trips").count()
     quarantined = read_table(spark, f"{out_path}/quarantine").count()
-    return IngestResult(f"{out_path}/trips", f"{out_path}/quarantine", kept + quarantined, kept, quarantined)
+    return IngestResult(f"{out_path}/trips", f"{out_path}/quarantine", seen.get["rows"], kept, quarantined)
