@@ -165,17 +165,29 @@ def point_set(
     return PointSet(frame, n, mean, rms)
 
 
-def _summed(points: PointSet, feature_map: NystroemMap, measure) -> np.ndarray:
-    """Sum over all points of the vector ``measure(x, y, weight)``, where ``x``
-    holds the points' features and a last column of ones."""
+def _featured(points: PointSet, feature_map: NystroemMap) -> DataFrame:
+    """(x, y, weight) of every point, persisted; ``x`` holds its features and a last 1."""
     ship_package(points.frame.sparkSession)
 
     def run(batches):
-        total = 0.0
         for batch in batches:
             if batch.num_rows:
                 phi = feature_map.transform(batch["indices"].to_pylist())
                 x = np.hstack([phi, np.ones((len(phi), 1))])
+                column = pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * x.shape[1], pa.int32()), pa.array(x.ravel()))
+                yield pa.RecordBatch.from_arrays([column, batch["y"], batch["weight"]], ["x", "y", "weight"])
+
+    return points.frame.mapInArrow(run, "x array<double>, y double, weight double").persist()
+
+
+def _summed(featured: DataFrame, measure) -> np.ndarray:
+    """Sum over all points of the vector ``measure(x, y, weight)``."""
+
+    def run(batches):
+        total = 0.0
+        for batch in batches:
+            if batch.num_rows:
+                x = batch["x"].flatten().to_numpy().reshape(batch.num_rows, -1)
                 total = total + measure(x, batch["y"].to_numpy(), batch["weight"].to_numpy())
         if np.ndim(total):
             starts = np.append(np.arange(0, len(total), SLICE), len(total))
@@ -183,7 +195,7 @@ def _summed(points: PointSet, feature_map: NystroemMap, measure) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(range(len(values)), pa.int32()), values], ["slice", "total"])
 
     add = lambda a, b: F.zip_with(a, b, lambda x, y: x + y)
-    slices = points.frame.mapInArrow(run, "slice int, total array<double>").groupBy("slice").agg(F.collect_list("total").alias("totals"))
+    slices = featured.mapInArrow(run, "slice int, total array<double>").groupBy("slice").agg(F.collect_list("total").alias("totals"))
     sums = slices.select("slice", F.reduce("totals", F.transform(F.col("totals")[0], lambda x: F.lit(0.0)), add).alias("total"))
     return sums.toArrow().sort_by("slice")["total"].combine_chunks().flatten().to_numpy()
 
@@ -223,6 +235,23 @@ def _losses(w: np.ndarray, directions: np.ndarray, epsilon: np.ndarray):
 def fit_svr_grid(points: PointSet, feature_map: NystroemMap, settings: list, tolerance: float = TOLERANCE) -> list:
     """Fit one SVR per (C, epsilon) in ``settings``; returns one (w, b) each, in order.
 
+    Fits with the smallest C come first, and each further one starts from the
+    solution of its neighbour, that with the next smaller C and the same
+    epsilon. Fits with the same C share their passes.
+    """
+    featured, found, near = _featured(points, feature_map), {}, {}
+    for c in sorted({c for c, _ in settings}):
+        same = [s for s in dict.fromkeys(settings) if s[0] == c]
+        start = [near.get(epsilon) for _, epsilon in same]
+        for setting, w in zip(same, _fit_together(points, featured, feature_map, same, start, tolerance)):
+            found[setting] = near[setting[1]] = w
+    featured.unpersist()
+    return [(found[s][:-1], float(found[s][-1])) for s in settings]
+
+
+def _fit_together(points: PointSet, featured: DataFrame, feature_map: NystroemMap, settings: list, start: list, tolerance: float) -> np.ndarray:
+    """Weights and intercept of one SVR per (C, epsilon), from a start each, or from the mean label where that is None.
+
     Every step takes two passes over the points, shared by all settings that
     have not converged: those whose last step still lowered the objective by more
     than the share ``tolerance``. The driver holds one matrix of landmark size for each
@@ -231,6 +260,9 @@ def fit_svr_grid(points: PointSet, feature_map: NystroemMap, settings: list, tol
     width = feature_map.projection.shape[1] + 1
     w = np.zeros((len(settings), width))
     w[:, -1] = points.mean_y
+    for k, known in enumerate(start):
+        if known is not None:
+            w[k] = known
     c, epsilon = np.array(settings, float).reshape(-1, 2).T
     penalty = np.ones(width)
     penalty[-1] = 0.0
@@ -240,12 +272,12 @@ def fit_svr_grid(points: PointSet, feature_map: NystroemMap, settings: list, tol
         if not len(open_fits):
             break
         at, eps, ridge = w[open_fits], epsilon[open_fits], penalty / c[open_fits, None]
-        sums = _summed(points, feature_map, _normal_equations(at, eps, least)).reshape(len(at), width + 1, width)
+        sums = _summed(featured, _normal_equations(at, eps, least)).reshape(len(at), width + 1, width)
         directions = np.empty_like(at)
         for k, (matrix, right) in enumerate(zip(sums[:, :-1], sums[:, -1])):
             jitter = 1e-10 * np.trace(matrix) / width
             directions[k] = np.linalg.solve(matrix + np.diag(ridge[k] + jitter), right - ridge[k] * at[k])
-        losses = _summed(points, feature_map, _losses(at, directions, eps)).reshape(len(at), len(STEPS))
+        losses = _summed(featured, _losses(at, directions, eps)).reshape(len(at), len(STEPS))
         tried = at[:, None, :] + STEPS[:, None] * directions[:, None, :]
         objective = losses + 0.5 * (ridge[:, None, :] * tried**2).sum(axis=2)
         best = objective.argmin(axis=1)
@@ -254,7 +286,7 @@ def fit_svr_grid(points: PointSet, feature_map: NystroemMap, settings: list, tol
         open_fits = open_fits[objective[:, 0] - now > tolerance * now + 1e-9 * points.rows * points.rms_y]
     if len(open_fits):
         raise RuntimeError(f"SVR did not converge in {MAX_STEPS} steps for (C, epsilon) = {[settings[k] for k in open_fits]}")
-    return [(row[:-1], float(row[-1])) for row in w]
+    return w
 
 
 def validation_r2(points: PointSet, feature_map: NystroemMap, fits: list) -> list:
@@ -262,7 +294,9 @@ def validation_r2(points: PointSet, feature_map: NystroemMap, fits: list) -> lis
     if not points.rows:
         return [1.0] * len(fits)
     w = np.array([np.append(wk, b) for wk, b in fits])
-    sse = _summed(points, feature_map, lambda x, y, weight: weight @ (y[:, None] - x @ w.T) ** 2)
+    featured = _featured(points, feature_map)
+    sse = _summed(featured, lambda x, y, weight: weight @ (y[:, None] - x @ w.T) ** 2)
+    featured.unpersist()
     least = max(1.0, points.rows * points.rms_y**2)
     if points.sst <= 1e-12 * least:
         return [1.0 if e <= 1e-9 * least else 0.0 for e in sse]

@@ -1,4 +1,4 @@
-"""Learning curves of the linear model and the tree.
+"""Learning curves of the linear model, the tree and the kernel SVR.
 
 For each of five iterations the training rows are put in a seeded random
 order (the holdout folds); each fit uses the first floor(share * T) rows of
@@ -12,21 +12,27 @@ up to its share. The trees grow together in shared passes over such groups.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandgrid.functions import features as FT
+from demandgrid.models import svr
 from demandgrid.models.linear import fit_least_squares
 from demandgrid.models.patterns import collect_patterns
 from demandgrid.models.tree import FEATURE_SHARE, MIN_LEAF, TREE_TEMPLATES, grow, row_stats, share_of, tree_r2
 from demandgrid.operators.encode import fit_vocabulary, with_indices
 from demandgrid.operators.splits import HOLDOUT_SEED, holdout_folds
+from demandgrid.plans.experiment_jobs import SVR_C, SVR_EPSILON
 from demandgrid.plans.tuning_jobs import calendar_split
 from demandgrid.session import cut_lineage
 
 SHARES = (0.1, 0.325, 0.55, 0.775, 1.0)
 ITERATIONS = 5
+#: SVR fits that run at the same time.
+PARALLEL_FITS = 4
 
 
 def share_sizes(train_rows: int, shares=SHARES) -> list[int]:
@@ -87,6 +93,39 @@ def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def svr_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(iteration, train_rows, train_r2, test_r2) of the kernel SVR, fitted anew for every share of the training rows.
+
+    Vocabulary, landmarks and kernel width come from the fit's own rows. A few
+    fits run side by side; that on all training rows serves every iteration.
+    """
+    train, test, cut = calendar_split(spark, data_dir)
+    sizes, placed = share_sizes(cut), curve_rows(train, cut)
+
+    def scores(key: tuple[int, int]) -> list[float]:
+        rows = placed.where((F.col("iteration") == key[0]) & (F.col("segment") <= key[1]))
+        vocab = fit_vocabulary(rows, FT.CALENDAR_TEMPLATES)
+        fitted, held = (svr.point_set(with_indices(part, vocab)) for part in (rows, test))
+        feature_map = svr.nystroem("rbf", svr.pick_landmarks(fitted.frame), 1.0 / max(vocab.size, 1))
+        fits = svr.fit_svr_grid(fitted, feature_map, [(SVR_C, SVR_EPSILON)])
+        found = [svr.validation_r2(points, feature_map, fits)[0] for points in (fitted, held)]
+        fitted.release()
+        held.release()
+        return found
+
+    keys = [(it, k) for it in range(ITERATIONS) for k in range(len(sizes))]
+    distinct = [(it, k) for it, k in keys if it == 0 or sizes[k] < cut]
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        known = dict(zip(distinct, pool.map(scores, distinct)))
+    table = [(it, sizes[k], *known.get((it, k), known[0, k])) for it, k in keys]
+    return spark.createDataFrame(table, "iteration int, train_rows long, train_r2 double, test_r2 double")
+
+
+def svr_learning_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test R-squared of the kernel SVR as training grows."""
+    return svr_learning_curve(spark, data_dir)
+
+
 def learning_curves_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test R-squared of the linear model and the tree as training grows."""
     return learning_curves(spark, data_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,12 +68,15 @@ def search_svr(spark: SparkSession, split, templates=FT.CALENDAR_TEMPLATES) -> t
     landmarks = svr.pick_landmarks(fit_points.frame)
     gamma = 1.0 / max(vocab.size, 1)
     settings = [(c, eps) for c in SVR_GRID_C for eps in SVR_GRID_EPSILON]
-    grid = []
-    for kind in svr.KERNELS:
+
+    def search(kind: str) -> list[tuple]:
         feature_map = svr.nystroem(kind, landmarks, gamma)
         fits = svr.fit_svr_grid(fit_points, feature_map, settings, SVR_GRID_TOLERANCE)
-        scores = svr.validation_r2(val_points, feature_map, fits)
-        grid.extend((kind, c, eps, r2) for (c, eps), r2 in zip(settings, scores))
+        return [(kind, *setting, r2) for setting, r2 in zip(settings, svr.validation_r2(val_points, feature_map, fits))]
+
+    # The kernels' passes are small jobs, so they run side by side.
+    with ThreadPoolExecutor(len(svr.KERNELS)) as pool:
+        grid = [row for rows in pool.map(search, svr.KERNELS) for row in rows]
     fit_points.release()
     val_points.release()
     best = min(grid, key=lambda g: (-g[3], svr.KERNELS.index(g[0]), g[1], g[2]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+import threading
 import time
 import uuid
 
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 _SHIPPED: set = set()
+#: Jobs may start from several threads, and the archive may be added once only.
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -25,23 +28,24 @@ def ship_package(spark: SparkSession) -> None:
     SparkContext; the package is zipped and added with ``addPyFile``.
     """
     sc = spark.sparkContext
-    key = sc.applicationId
-    if key in _SHIPPED:
-        return
-    # Launched with --py-files (or spark.submit.pyFiles) naming the package: nothing to add.
-    shipped = [f for f in spark.conf.get("spark.submit.pyFiles", "").split(",") if "demandgrid" in f]
-    if shipped:
+    with _SHIPPING:
+        key = sc.applicationId
+        if key in _SHIPPED:
+            return
+        # Launched with --py-files (or spark.submit.pyFiles) naming the package: nothing to add.
+        shipped = [f for f in spark.conf.get("spark.submit.pyFiles", "").split(",") if "demandgrid" in f]
+        if shipped:
+            _SHIPPED.add(key)
+            return
+        # The archive is built on the driver and served to executors by Spark,
+        # as spark-submit does with --py-files; executors never read that folder.
+        package_dir = os.path.dirname(os.path.abspath(__file__))
+        folder = tempfile.mkdtemp(prefix="demandgrid-pyfiles-")
+        archive = shutil.make_archive(
+            os.path.join(folder, "demandgrid"), "zip", root_dir=os.path.dirname(package_dir), base_dir="demandgrid"
+        )
+        sc.addPyFile(archive)
         _SHIPPED.add(key)
-        return
-    # The archive is built on the driver and served to executors by Spark,
-    # as spark-submit does with --py-files; executors never read that folder.
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = tempfile.mkdtemp(prefix="demandgrid-pyfiles-")
-    archive = shutil.make_archive(
-        os.path.join(folder, "demandgrid"), "zip", root_dir=os.path.dirname(package_dir), base_dir="demandgrid"
-    )
-    sc.addPyFile(archive)
-    _SHIPPED.add(key)
 
 
 def work_root(spark: SparkSession) -> str:

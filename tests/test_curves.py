@@ -8,7 +8,8 @@ import pytest
 
 from demandgrid.models.tree import TREE_TEMPLATES, fit_tree
 from demandgrid.plans import inputs
-from demandgrid.plans.curve_jobs import ITERATIONS, SHARES, learning_curves, share_sizes
+from demandgrid.plans.curve_jobs import ITERATIONS, SHARES, learning_curves, share_sizes, svr_learning_curve
+from demandgrid.plans.experiment_jobs import svr_scores
 from demandgrid.plans.tuning_jobs import calendar_split, r2_of
 
 
@@ -35,3 +36,14 @@ def test_learning_curves(spark, data_root):
     row = full[full.model == "dtr"].iloc[0]
     assert row.train_r2 == pytest.approx(r2_of(fit.predict(train)), abs=1e-9)
     assert row.test_r2 == pytest.approx(r2_of(fit.predict(test)), abs=1e-9)
+
+
+def test_svr_learning_curve(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    curve = svr_learning_curve(spark, data_dir).toPandas()
+    split = calendar_split(spark, data_dir)
+    assert sorted(zip(curve.iteration, curve.train_rows)) == [(i, n) for i in range(ITERATIONS) for n in share_sizes(split[2])]
+    assert (curve[["train_r2", "test_r2"]] <= 1).all().all()
+    # The experiment fits the same rows; it scores predictions that are not below 0.
+    full = curve[curve.train_rows == split[2]]
+    assert full.train_r2.nunique() == 1 and full.test_r2.iloc[0] == pytest.approx(svr_scores(spark, split).first().r2, abs=0.05)

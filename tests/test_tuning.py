@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 
+from demandgrid.models.svr import KERNELS
 from demandgrid.plans import inputs
+from demandgrid.plans.experiment_jobs import tuned_svr
 from demandgrid.plans.tuning_jobs import tuned_linear, tuned_tree
 
 
-def _check_choice(grid, params, order):
-    assert len(grid) == 27 and not grid.duplicated(params).any()
+def _check_choice(grid, params, order, size=27):
+    assert len(grid) == size and not grid.duplicated(params).any()
     chosen = grid[grid.chosen]
     assert len(chosen) == 1
     # The largest validation R-squared wins; ties go by the given parameter order.
@@ -42,3 +44,12 @@ def test_tree_search(spark, data_root):
     _check_choice(grid, params, ["max_depth", "min_leaf", "max_features"])
     assert sorted(grid.max_features.unique()) == ["0.7", "0.9", "sqrt"]
     _check_refit(spark, data_dir, scores, "autodtr")
+
+
+def test_svr_search(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    table, scores = tuned_svr(spark, data_dir)
+    grid = table.toPandas()
+    grid["place"] = grid.kernel.map({kind: i for i, kind in enumerate(KERNELS)})
+    _check_choice(grid, ["kernel", "C", "epsilon"], ["place", "C", "epsilon"], size=80)
+    _check_refit(spark, data_dir, scores, "autosvr")
