@@ -1,12 +1,11 @@
 """A one-hidden-layer neural network regressor trained data-parallel.
 
 Layers: one-hot input (V) -> sigmoid hidden layer (H) -> linear output.
-Rows with the same token set and label are one point weighted by its row
-count, so the squared-error objective is unchanged while the training set is
-bounded by the grid and the label range. Training runs a fixed number of
-epochs of backpropagation. In every epoch each replica (a partition of the
-points) runs weighted mini-batch gradient descent over its points, streaming Arrow batches, from
-the current weights; Spark then averages the replicas' weights by row weight
+Rows with the same token set and label travel as one point with its row count,
+so what is stored and shuffled is bounded by the grid and the label range.
+Training runs a fixed number of epochs of backpropagation. In every epoch each
+replica (a partition of the points) visits every row of its points once, in
+small mini-batches, streaming Arrow batches, from the current weights; Spark then averages the replicas' weights by row weight
 in fixed-size slices (iterative parameter mixing; McDonald, Hall and Mann,
 2010). The weights are broadcast to the tasks, so the driver only ever holds
 the mixed model, never rows or the replicas' copies.
@@ -33,8 +32,8 @@ HIDDEN_UNITS = 64
 REPLICAS = 8
 #: Length of the weight slices that replicas send for averaging.
 MIX_CHUNK = 8192
-BATCH = 32
-LEARNING_RATE = 0.05
+BATCH = 4
+LEARNING_RATE = 0.2
 NN_SEED = 3
 
 
@@ -73,17 +72,17 @@ def _pad(arrays, pad: int) -> np.ndarray:
 
 
 def _sgd_pass(net: Network, idx: np.ndarray, y: np.ndarray, w: np.ndarray, rng, lr: float, batch: int) -> float:
-    """One weighted pass of mini-batch backpropagation; returns the weighted SSE."""
-    order = rng.permutation(len(y))
+    """One pass of mini-batch backpropagation that visits a point as often as it has rows; returns the SSE."""
+    order = rng.permutation(np.repeat(np.arange(len(y)), w.astype(np.int64)))
     sse = 0.0
     pad = net.w1.shape[0] - 1
     for start in range(0, len(order), batch):
         sel = order[start:start + batch]
-        xi, yi, wi = idx[sel], y[sel], w[sel]
+        xi, yi = idx[sel], y[sel]
         h = net.hidden(xi)
         err = h @ net.w2 + net.b2 - yi
-        sse += float(wi @ (err * err))
-        g_out = err * wi / wi.sum()
+        sse += float(err @ err)
+        g_out = err / len(sel)
         g_h = np.outer(g_out, net.w2) * h * (1.0 - h)
         net.w2 -= lr * (h.T @ g_out)
         net.b2 -= lr * float(g_out.sum())

@@ -222,6 +222,19 @@ def test_svr_reaches_the_least_objective_on_any_partitioning(linear_setup, kind,
         p_.release()
 
 
+def test_network_recovers_a_planted_signal(spark):
+    """Made-up demand that depends on two tokens; the network must explain most of it on rows it has not seen."""
+    rng = np.random.default_rng(17)
+    zone, hour = rng.integers(0, 6, 12_000), rng.integers(0, 4, 12_000)
+    y = 1.0 + 0.8 * (zone % 3) + 1.5 * (hour == 2) + rng.normal(0, 0.2, len(zone))
+    rows = [([int(z), 6 + int(h)], float(v)) for z, h, v in zip(zone, hour, y)]
+    frame = lambda part: spark.createDataFrame(part, "indices array<int>, num_pickups double")
+    net, errors = train_network(frame(rows[:10_000]), 10, hidden=8)
+    p = predict_network(net, frame(rows[10_000:]), 10).toPandas()
+    assert errors[-1] < errors[0]
+    assert 1 - ((p.num_pickups - p.raw_prediction) ** 2).sum() / ((p.num_pickups - p.num_pickups.mean()) ** 2).sum() > 0.8
+
+
 def test_network_mixing_is_the_row_weighted_average(spark):
     rng = np.random.default_rng(11)
     length = 2 * MIX_CHUNK + 5
