@@ -153,7 +153,11 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_statistics_of, schema).write.parquet(f"{folder}/statistics")
     rows = spark.read.parquet(f"{folder}/statistics")
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    sample = rows.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "bytes").limit(SAMPLE).toPandas()
+    labelled = rows.join(known, "doc_id")
+    # Hashes are spread evenly, so a bound on them leaves little more than the sample, whatever the number of tasks.
+    share = min(1.0, 1.2 * SAMPLE / max(labelled.count(), 1))
+    low = F.xxhash64("doc_id") <= int(share * (2**64 - 1)) - 2**63 if share < 1 else F.lit(True)
+    sample = labelled.where(low).orderBy(F.xxhash64("doc_id"), "bytes").limit(SAMPLE).toPandas()
     model = spark.sparkContext.broadcast(fit(sample[list(STATISTICS)].to_numpy(np.float64), sample["quality"].to_numpy(np.float64)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

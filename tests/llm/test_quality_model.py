@@ -12,6 +12,20 @@ def test_trees_learn_an_interaction():
     assert np.mean((model.score(rows[4000:]) > 0.5) == label[4000:]) > 0.97
 
 
+def test_scores_equal_a_walk_down_each_tree():
+    rng = np.random.default_rng(4)
+    rows = rng.random((500, len(qm.STATISTICS)))
+    model = qm.fit(rows, (rows[:, 1] + rows[:, 5] > 1).astype(float))
+    for row, score in zip(rows[:50], model.score(rows[:50])):
+        total = model.start
+        for feature, limit, leaf in zip(model.feature, model.limit, model.leaf):
+            node = 0
+            while node < len(feature):
+                node = 2 * node + (2 if row[feature[node]] > limit[node] else 1)
+            total += leaf[node - len(feature)]
+        assert abs(score - 1 / (1 + np.exp(-total))) < 1e-12
+
+
 def test_held_out_accuracy(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").where("quality is not null")
     scored = qm.document_quality_scores(spark, f"{data_root}/sf0.1").where("held_out").join(labels, "doc_id")
