@@ -34,3 +34,14 @@ def two_digits(c: Column) -> Column:
 def month_label(ts: Column) -> Column:
     """'yyyy-MM' of a timestamp."""
     return F.date_format(ts, "yyyy-MM")
+
+
+def micros_in_hour(ts: Column) -> Column:
+    """Microseconds since the start of the hour."""
+    return F.minute(ts).cast("long") * 60_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from one wall-clock time to another."""
+    hours = F.datediff(end, start).cast("long") * 24 + F.hour(end) - F.hour(start)
+    return hours * 3_600_000_000 + micros_in_hour(end) - micros_in_hour(start)

@@ -1,14 +1,14 @@
 """Feature frames, the one-hot vocabulary and vocabulary indices.
 
 The vocabulary is the sorted set of ``Template=value`` tokens seen in the
-training rows; a token's index is its rank in byte order. Its size is bounded
-by the grid and the calendar (zones x weekdays x hours x rain buckets), not
-by the number of rows, and is checked before it is shipped to tasks.
-
-Rows are encoded as sorted index arrays. Each template's values map to
-indices through one broadcast lookup per template, so encoding is a chain of
-broadcast hash joins with no shuffle of the rows; a token unseen in training
-adds nothing.
+training rows; a token's index is its rank in byte order. It is a table
+(:func:`token_dictionary`), ranked by range partitions and their counts, so it
+has no size limit. Models that keep one weight for each token on the driver
+collect it (:class:`Vocabulary`).
+
+Rows are encoded as sorted index arrays. Each distinct combination of feature
+values is encoded once, and a single join gives every row its indices; a token
+unseen in training adds nothing.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandgrid.functions import features as FT
+from demandgrid.operators.ids import dense_row_ids
 from demandgrid.operators.weather import with_hourly_rain
-from demandgrid.session import BROADCAST_ROW_LIMIT
 
 #: Largest vocabulary collected to the driver; far above any grid-bounded vocabulary.
 MAX_VOCABULARY = 1_000_000
@@ -108,17 +108,21 @@ def fit_vocabulary(train_features: DataFrame, templates) -> Vocabulary:
     return Vocabulary(templates, tokens)
 
 
+def token_dictionary(train_features: DataFrame, templates) -> DataFrame:
+    """(token, index) of every distinct token of the training rows; indices count from 0 in byte order."""
+    tokens = train_features.select(F.explode(FT.tokens(tuple(templates))).alias("token")).distinct()
+    return dense_row_ids(tokens, ["token"], "rank").select("token", (F.col("rank") - 1).cast("int").alias("index"))
+
+
+def encode_rows(features: DataFrame, templates, dictionary: DataFrame, out: str = "indices") -> DataFrame:
+    """Add the ascending indices of each row's tokens that ``dictionary`` holds."""
+    templates = tuple(templates)
+    rows = features.withColumn("_values", F.struct(*templates))  # as one key, null equals null
+    parts = rows.select("_values").distinct().select("_values", "_values.*").select("_values", F.explode(FT.tokens(templates)).alias("token"))
+    coded = parts.join(dictionary, "token").groupBy("_values").agg(F.array_sort(F.collect_list("index")).alias(out))
+    return rows.join(coded, "_values", "left").withColumn(out, F.coalesce(out, F.array().cast("array<int>"))).drop("_values")
+
+
 def with_indices(features: DataFrame, vocab: Vocabulary, out: str = "indices") -> DataFrame:
     """Add the ascending vocabulary indices of each row's tokens."""
-    spark = features.sparkSession
-    lookup = vocab.lookup_frame(spark)
-    df = features
-    idx_cols = []
-    for k, t in enumerate(vocab.templates):
-        n = len(vocab.template_values(t))
-        part = lookup.where(F.col("template") == t).select(F.col("value").alias(t), F.col("entry").alias(f"_ix{k}"))
-        # The lookup's size is known here; beyond the limit Spark picks a shuffle join.
-        df = df.join(F.broadcast(part) if n <= BROADCAST_ROW_LIMIT else part, t, "left")
-        idx_cols.append(F.col(f"_ix{k}"))
-    arr = F.array_sort(F.filter(F.array(*idx_cols), lambda x: x.isNotNull()))
-    return df.withColumn(out, arr).drop(*[f"_ix{k}" for k in range(len(vocab.templates))])
+    return encode_rows(features, vocab.templates, vocab.frame(features.sparkSession), out)

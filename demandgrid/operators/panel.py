@@ -22,12 +22,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandgrid.functions.calendar import hour_start
 from demandgrid.functions.grid import STUDY_BOX, Box, in_box, zone_id
-from demandgrid.operators.ids import dense_row_ids
 from demandgrid.session import cut_lineage
 
 #: Zones whose total pickups over the whole input fall below this are dropped.
@@ -121,16 +120,16 @@ def missing_cells(counts: DataFrame, zone_ids: list[int]) -> DataFrame:
 def zero_filled_panel(counts: DataFrame, zone_ids: list[int]) -> DataFrame:
     """The numbered, zero-filled panel from hourly counts and the kept zones.
 
-    Hours are ranked with :func:`dense_row_ids`; within an hour the zones come
-    in ascending order, so ``id = (hour_rank - 1) * zones + zone_position + 1``
-    numbers rows by (start_datetime, zone_id) with no global sort of the panel.
+    The kept hours, one row each, are ranked by themselves; within an hour the
+    zones come in ascending order, so ``id = (hour_rank - 1) * zones + zone_position + 1``
+    numbers rows by (start_datetime, zone_id) with no sort of the panel.
     """
     if not zone_ids:
         spark = counts.sparkSession
         return spark.createDataFrame([], "id bigint, start_datetime timestamp_ntz, zone_id int, num_pickups bigint")
     width = len(zone_ids)
-    hours = dense_row_ids(_hour_maps(counts, zone_ids), ["start_datetime"], id_col="hour_rank")
-    return hours.select(
+    ranks = kept_hours(counts, zone_ids).withColumn("hour_rank", F.row_number().over(Window.orderBy("start_datetime")).cast("long"))
+    return _hour_maps(counts, zone_ids).join(ranks, "start_datetime").select(
         "start_datetime",
         "hour_rank",
         "counts",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandgrid.models.baselines import ZONE_HOUR_KEYS, ZONE_KEYS, mean_predictions
-from demandgrid.operators.ids import dense_row_ids
+from demandgrid.operators.ids import ids_by_hour
 from demandgrid.operators.metrics import experiment_scores
 from demandgrid.operators.splits import train_test
 from demandgrid.plans import inputs
@@ -116,7 +116,7 @@ def export_zone_hour_baseline_experiment_job(spark: SparkSession, data_dir: str)
     folder = run_folder(spark, "export_baseline")
     raw = inputs.export(spark, data_dir)
     replace_table(raw.where(F.col("num_pickups").isNull()), f"{folder}/quarantine")
-    panel = dense_row_ids(usable_counts(raw), ["start_datetime", "zone_id", "num_pickups"])
+    panel = ids_by_hour(usable_counts(raw), "start_datetime", "zone_id", ["num_pickups"])
     return baseline_experiment(spark, panel, ZONE_HOUR_KEYS, "betterbaseline", "export_zone_hour_baseline")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from demandgrid.functions import features as FT
 from demandgrid.operators import weather as W
-from demandgrid.operators.encode import feature_frame, fit_vocabulary, with_indices
+from demandgrid.operators.encode import encode_rows, feature_frame, token_dictionary
 from demandgrid.operators.splits import train_test
 from demandgrid.plans import inputs
 from demandgrid.plans.panel_jobs import PANEL_CTES
@@ -138,19 +138,15 @@ def panel_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return preset_features(spark, data_dir).select("id", *FT.PRESETS[PRESET])
 
 
-def _train_vocabulary(spark: SparkSession, data_dir: str):
-    feats = preset_features(spark, data_dir)
-    train, _, _ = train_test(feats)
-    return feats, fit_vocabulary(train, FT.PRESETS[PRESET])
-
-
 def feature_vocabulary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot vocabulary of the training rows, indices in sorted token order."""
-    _, vocab = _train_vocabulary(spark, data_dir)
-    return vocab.frame(spark)
+    train, _, _ = train_test(preset_features(spark, data_dir))
+    return token_dictionary(train, FT.PRESETS[PRESET])
 
 
 def one_hot_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every panel row as the sorted vocabulary indices of its tokens."""
-    feats, vocab = _train_vocabulary(spark, data_dir)
-    return with_indices(feats, vocab).select("id", F.lit(vocab.size).alias("size"), "indices")
+    rows = preset_features(spark, data_dir)
+    train, _, _ = train_test(rows)
+    dictionary = token_dictionary(train, FT.PRESETS[PRESET])
+    return encode_rows(rows, FT.PRESETS[PRESET], dictionary).select("id", F.lit(dictionary.count()).cast("int").alias("size"), "indices")

@@ -9,11 +9,14 @@ from demandgrid.functions import features as FT
 from demandgrid.functions.calendar import hour_start
 from demandgrid.functions.grid import in_box, zone_id
 from demandgrid.models.linear import INTERCEPT
+from demandgrid.models.recent import fit_recent_demand, predict_recent_demand, recent_demand
 from demandgrid.operators.encode import feature_frame
-from demandgrid.operators.metrics import floor_at_zero, score_columns
+from demandgrid.operators.metrics import experiment_scores, floor_at_zero, score_columns
+from demandgrid.operators.splits import train_test
 from demandgrid.plans import inputs
 from demandgrid.plans.linear_jobs import fit_linear, fit_linear_to_ends
-from demandgrid.session import cut_lineage
+from demandgrid.session import cut_lineage, run_folder
+from demandgrid.sources.tables import read_table, replace_table
 
 FORECAST_HOURS = 168
 
@@ -113,3 +116,21 @@ def weekly_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each past week would have been forecast from the weeks before it."""
     scores = weekly_backtest(inputs.panel(spark, data_dir))
     return scores.select("week_start", "model", "train_rows", "test_rows", "mae", "rmsd", "r2")
+
+
+def recent_demand_experiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test row predicted from its zone's usual demand and its pickups an hour, a day and a week before.
+
+    The scores (mae, rmsd, r2) are stored next to the predictions.
+    """
+    panel = inputs.panel(spark, data_dir)
+    train, _, cut = train_test(panel)
+    folder = run_folder(spark, "recent_demand")
+    replace_table(recent_demand(panel, train), f"{folder}/rows")
+    rows = read_table(spark, f"{folder}/rows")
+    fitted = rows.where(F.col("id") <= cut)
+    predicted = predict_recent_demand(rows.where(F.col("id") > cut), *fit_recent_demand(fitted))
+    replace_table(predicted, f"{folder}/predictions")
+    predictions = read_table(spark, f"{folder}/predictions")
+    replace_table(experiment_scores(predictions, "recent", fitted.count()), f"{folder}/scores")
+    return predictions

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from demandgrid.functions.grid import zone_corners, zone_origin_lat, zone_origin_lon
 from demandgrid.operators import profile as R
-from demandgrid.operators.ids import dense_row_ids
+from demandgrid.operators.ids import ids_by_hour
 from demandgrid.plans import inputs
 from demandgrid.plans.panel_jobs import PANEL_CTES
 from demandgrid.session import run_folder
@@ -150,6 +150,6 @@ def load_panel_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "panel_export")
     raw = inputs.export(spark, data_dir)
     replace_table(null_counts(raw), f"{folder}/quarantine")
-    numbered = dense_row_ids(usable_counts(raw), ["start_datetime", "zone_id", "num_pickups"])
+    numbered = ids_by_hour(usable_counts(raw), "start_datetime", "zone_id", ["num_pickups"])
     replace_table(numbered.select("id", "start_datetime", "zone_id", "num_pickups"), f"{folder}/panel")
     return read_table(spark, f"{folder}/panel")

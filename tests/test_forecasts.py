@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,3 +61,24 @@ def test_backtest_equals_single_fits(spark, data_root):
             # Weights for hours of the week never seen are open, and few rows of the first week have been.
             if model == "betterbaseline" or week != weeks[0]:
                 assert [row.mae, row.rmsd, row.r2] == pytest.approx([one.mae, one.rmsd, one.r2], abs=1e-5)
+
+
+def test_recent_demand_equals_a_plain_fit(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    found = J.recent_demand_experiment_job(spark, data_dir).toPandas().set_index("id").sort_index()
+    panel = inputs.panel(spark, data_dir).toPandas().sort_values("id")
+    cut = int(0.7 * len(panel))
+    train = panel.id <= cut
+    hour = panel.start_datetime.dt.hour
+    means = panel[train].groupby([panel.zone_id, hour]).num_pickups.mean()
+    panel["usual"] = means.reindex(list(zip(panel.zone_id, hour))).fillna(0.0).to_numpy()
+    counts = dict(zip(zip(panel.zone_id, panel.start_datetime), panel.num_pickups))
+    for k in (1, 24, 168):
+        panel[f"lag_{k}"] = [counts.get((z, t - dt.timedelta(hours=k)), 0) for z, t in zip(panel.zone_id, panel.start_datetime)]
+    known = panel.start_datetime >= panel.start_datetime.min() + dt.timedelta(hours=168)
+    names = ["usual", "lag_1", "lag_24", "lag_168"]
+    x = np.column_stack([np.ones(len(panel)), panel[names]])
+    weights = np.linalg.lstsq(x[train & known], panel.num_pickups[train & known], rcond=None)[0]
+    test = panel[~train & known].set_index("id")
+    assert (found.index == test.index).all() and (found[["num_pickups", *names]].to_numpy() == pytest.approx(test[["num_pickups", *names]].to_numpy()))
+    assert found.prediction.to_numpy() == pytest.approx(np.maximum(x[~train & known] @ weights, 0), abs=1e-8)
