@@ -48,11 +48,18 @@ def _normal_rhs(pat: Patterns) -> tuple[np.ndarray, np.ndarray]:
     return b, d
 
 
-def fit_least_squares(pat: Patterns, tol: float = 1e-12, max_iter: int = 20_000) -> np.ndarray:
+def fit_least_squares(pat: Patterns) -> np.ndarray:
     """Weights (V tokens, intercept, padding) minimising the squared error."""
-    b, d = _normal_rhs(pat)
+    return solve_normal_equations(*_normal_rhs(pat), lambda w: _normal_matvec(pat, w))
+
+
+def solve_normal_equations(b: np.ndarray, d: np.ndarray, product, tol: float = 1e-12, max_iter: int = 20_000) -> np.ndarray:
+    """Preconditioned conjugate gradients for the matrix with diagonal ``d`` that ``product`` applies.
+
+    The last slot is padding and stays 0. Fails if the steps end far from a solution.
+    """
     inv_d = np.where(d > 0, 1.0 / np.where(d > 0, d, 1.0), 0.0)
-    w = np.zeros(pat.width)
+    w = np.zeros(len(b))
     r = b.copy()
     z = r * inv_d
     p = z.copy()
@@ -61,7 +68,7 @@ def fit_least_squares(pat: Patterns, tol: float = 1e-12, max_iter: int = 20_000)
     for _ in range(max_iter):
         if float(np.linalg.norm(r)) <= tol * b_norm:
             break
-        ap = _normal_matvec(pat, p)
+        ap = product(p)
         ap[-1] = 0.0
         denom = float(p @ ap)
         if denom <= 0:
@@ -73,6 +80,8 @@ def fit_least_squares(pat: Patterns, tol: float = 1e-12, max_iter: int = 20_000)
         rz_next = float(r @ z)
         p = z + (rz_next / rz) * p
         rz = rz_next
+    if float(np.linalg.norm(r)) > 1e-6 * b_norm:
+        raise RuntimeError("least squares did not converge")
     w[-1] = 0.0
     return w
 

@@ -25,6 +25,10 @@ from pyspark.sql import functions as F
 MAX_PATTERNS = 2_000_000
 
 
+class TooManyPatterns(ValueError):
+    """The patterns do not fit the driver."""
+
+
 @dataclass
 class Patterns:
     """Distinct index patterns with row counts and label sums.
@@ -86,20 +90,22 @@ def collect_patterns(
     indices: str = "indices",
     label: str = "num_pickups",
     group: str | None = None,
+    limit: int = MAX_PATTERNS,
 ) -> Patterns:
     """Group ``rows`` by their index array (and ``group``) and collect the stats.
 
     ``width`` is the number of token slots per row; shorter arrays (tokens
-    unseen in the vocabulary) are padded.
+    unseen in the vocabulary) are padded. More than ``limit`` patterns raise
+    :class:`TooManyPatterns`.
     """
     y = F.col(label).cast("double")
     keys = [indices] + ([group] if group else [])
     agg = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy")
     )
-    collected = agg.limit(MAX_PATTERNS + 1).toPandas()
-    if len(collected) > MAX_PATTERNS:
-        raise ValueError(f"more than {MAX_PATTERNS} distinct feature patterns")
+    collected = agg.limit(limit + 1).toPandas()
+    if len(collected) > limit:
+        raise TooManyPatterns(f"more than {limit} distinct feature patterns")
     pad = size + 1
     idx = np.full((len(collected), width + 1), pad, dtype=np.int64)
     for r, arr in enumerate(collected[indices]):

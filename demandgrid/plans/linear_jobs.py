@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from demandgrid.functions import features as FT
 from demandgrid.models.linear import LinearModel, fit_least_squares
-from demandgrid.models.patterns import collect_patterns
+from demandgrid.models.patterns import MAX_PATTERNS, TooManyPatterns, collect_patterns
+from demandgrid.models.spread import fit_spread_least_squares
 from demandgrid.operators import explain as X
 from demandgrid.operators.encode import Vocabulary, feature_frame, fit_vocabulary, with_indices
 from demandgrid.operators.metrics import experiment_scores, floor_at_zero
@@ -36,12 +37,20 @@ class LinearFit:
     cut: int
 
 
-def fit_linear(train: DataFrame, templates) -> tuple[LinearModel, Vocabulary]:
-    """Least squares on the one-hot tokens of ``train`` (vocabulary from ``train``)."""
+def fit_linear(train: DataFrame, templates, limit: int = MAX_PATTERNS) -> tuple[LinearModel, Vocabulary]:
+    """Least squares on the one-hot tokens of ``train`` (vocabulary from ``train``).
+
+    Up to ``limit`` feature patterns are solved on the driver; more stay on the
+    executors, which takes a Spark job for each step and gives the same fit.
+    """
     templates = tuple(templates)
     vocab = fit_vocabulary(train, templates)
-    pat = collect_patterns(with_indices(train, vocab), vocab.size, len(templates))
-    return LinearModel(vocab.tokens, templates, fit_least_squares(pat)), vocab
+    rows = with_indices(train, vocab)
+    try:
+        weights = fit_least_squares(collect_patterns(rows, vocab.size, len(templates), limit=limit))
+    except TooManyPatterns:
+        weights = fit_spread_least_squares(rows, vocab.size)
+    return LinearModel(vocab.tokens, templates, weights), vocab
 
 
 def fit_linear_to_ends(rows: DataFrame, templates, ends: list[int]) -> dict[int, tuple[LinearModel, int]]:
