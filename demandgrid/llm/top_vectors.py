@@ -144,14 +144,17 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
         all_rows.repartitionByRange(n, F.desc("length"), "vec_id").sortWithinPartitions(F.desc("length"), "vec_id")
         .withColumn("part", F.spark_partition_id()).mapInArrow(_blocks(BLOCK, width), block)
     )
-    longest = all_rows.orderBy(F.desc("length"), "vec_id").limit(STEP).select("vec_id", "v").toPandas()
+    # Only lengths are sorted, so that each task sends the driver a few numbers instead of vectors.
+    least = min((r["length"] for r in all_rows.select("length").orderBy(F.desc("length")).limit(STEP).collect()), default=0.0)
+    longest = all_rows.where(F.col("length") >= least).select("vec_id", "v").limit(STEP).toPandas()
     first = np.zeros((len(longest), width), np.int64)
     for i, v in enumerate(longest["v"]):
         first[i, : len(v)] = v
     shared = spark.sparkContext.broadcast((turn, first, longest["vec_id"].to_numpy(np.int64)))
     parts = F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     query_blocks = asked.withColumn("part", F.lit(0)).mapInArrow(_blocks(QUERIES, width), block)
-    pairs = query_blocks.select(parts.alias("part"), F.col("ids").alias("query_ids"), F.col("v").alias("q")).join(by_length, "part")
+    # The queries are repeated for every part: together they are too large to pass through the driver as a broadcast.
+    pairs = query_blocks.select(parts.alias("part"), F.col("ids").alias("query_ids"), F.col("v").alias("q")).join(by_length.hint("merge"), "part")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn, first, first_ids = shared.value

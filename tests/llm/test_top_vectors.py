@@ -34,3 +34,12 @@ def test_few_or_no_candidates(spark):
     two = spark.createDataFrame([(1, [1.0], ""), (2, [2.0], "")], SCHEMA)
     assert sorted(map(tuple, tv.top_inner_products(two, two).collect())) == [(1, 1, 2, 2 * 256 * 256), (2, 1, 1, 2 * 256 * 256)]
     assert tv.top_inner_products(two.limit(0), two.limit(0)).count() == 0
+
+
+def test_repeated_queries_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(tv, "BLOCK", 40)
+    frame = spark.createDataFrame([(i, [float(i % 7), 1.0], "") for i in range(300)], SCHEMA)
+    found = tv.top_inner_products(frame, frame.where("vec_id % 3 = 0"))
+    assert len(found.collect()) == 500
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "SortMergeJoin [part#" in plan and "BroadcastHashJoin [part#" not in plan
