@@ -130,9 +130,9 @@ def streaming_zone_hour_counts_job(spark: SparkSession, data_dir: str) -> DataFr
 def refresh_panel_with_new_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the panel table current while the trip log grows.
 
-    The log is read as a stream: each new file's trips are merged into the
+    The log is read as a stream: each batch of new files is merged into the
     stored counts, and the panel table is rewritten from these, not from all
-    trips. The panel after the last file is returned.
+    trips. The panel after the last batch is returned.
     """
     folder = run_folder(spark, "panel_refresh")
     source = inputs.stream_source(data_dir, inputs.TRIPS)

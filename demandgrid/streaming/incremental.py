@@ -18,6 +18,7 @@ tag differs from that of the counts is behind, and a replay rebuilds it.
 from __future__ import annotations
 
 import json
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from demandgrid.session import cut_lineage
 from demandgrid.sources.tables import latest_commit, read_table, replace_table
 
 KEYS = ("start_datetime", "zone_id")
+#: Batches that a run divides the trip files into at most. Each one rewrites the stored tables.
+BATCHES = 4
 
 
 def merged_batches(spark: SparkSession, counts_path: str) -> dict[str, int]:
@@ -74,10 +77,14 @@ def stream_counts(
     counts_path: str,
     checkpoint_path: str,
     panel_path: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ):
     """Run a stream over the trip files at ``source`` until no file is left.
 
+    Unless ``files_per_batch`` is given, a batch takes so many files that there
+    are at most ``BATCHES`` of them: the stored tables are then rewritten a few
+    times, however many files have arrived.
+
     Each micro-batch is merged with :func:`merge_batch`; the stream's own
     checkpoint at ``checkpoint_path`` records which files each batch read, so
     a restart resumes after the last completed batch. The id that Spark keeps
@@ -88,6 +95,8 @@ def stream_counts(
         stream = json.loads(spark.read.text(f"{checkpoint_path}/metadata").first()["value"])["id"]
         merge_batch(df, batch_id, counts_path, panel_path, stream=stream)
 
+    if files_per_batch is None:
+        files_per_batch = max(1, math.ceil(len(spark.read.schema(schema).parquet(source).inputFiles()) / BATCHES))
     trips = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     query = (
         trips.writeStream.foreachBatch(merge)

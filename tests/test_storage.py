@@ -12,7 +12,7 @@ from demandgrid.session import run_folder
 from demandgrid.sources.schemas import TRIP_SCHEMA
 from demandgrid.sources.tables import commits, read_partitions, read_table, replace_partition, replace_table
 from demandgrid.sources.text import read_panel_csv, write_panel_csv
-from demandgrid.streaming.incremental import merge_batch, stream_counts
+from demandgrid.streaming.incremental import BATCHES, merge_batch, merged_batches, stream_counts
 from tests.helpers import EXAMPLE, trip_rows, trips_frame
 
 
@@ -93,6 +93,16 @@ def test_stream_counts_exactly_once_across_restart(spark):
     assert _same(read_table(spark, f"{folder}/counts"), hourly_zone_counts(everything))
 
 
+def test_many_files_come_in_few_batches(spark):
+    folder = run_folder(spark, "test_many_files")
+    trips = trips_frame(spark, EXAMPLE)
+    trips.repartition(4 * BATCHES + 1).write.parquet(f"{folder}/source")
+    stream_counts(spark, f"{folder}/source", TRIP_SCHEMA, f"{folder}/counts", f"{folder}/checkpoint", f"{folder}/panel")
+    assert 1 <= max(merged_batches(spark, f"{folder}/counts").values()) < BATCHES
+    assert _same(read_table(spark, f"{folder}/counts"), hourly_zone_counts(trips))
+    assert _same(read_table(spark, f"{folder}/panel"), build_panel(trips).panel)
+
+
 def test_replay_changes_no_counts_and_mends_the_panel(spark):
     folder = run_folder(spark, "test_replay")
     first, second = trips_frame(spark, EXAMPLE[:2]), trips_frame(spark, EXAMPLE[2:])
