@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from demandgrid.operators.panel import build_panel, hourly_zone_counts
@@ -93,14 +94,17 @@ def test_stream_counts_exactly_once_across_restart(spark):
     assert _same(read_table(spark, f"{folder}/counts"), hourly_zone_counts(everything))
 
 
-def test_many_files_come_in_few_batches(spark):
+@pytest.mark.parametrize("with_panel", [True, False])
+def test_many_files_come_in_few_batches(spark, with_panel):
     folder = run_folder(spark, "test_many_files")
     trips = trips_frame(spark, EXAMPLE)
     trips.repartition(4 * BATCHES + 1).write.parquet(f"{folder}/source")
-    stream_counts(spark, f"{folder}/source", TRIP_SCHEMA, f"{folder}/counts", f"{folder}/checkpoint", f"{folder}/panel")
+    panel_path = f"{folder}/panel" if with_panel else None
+    stream_counts(spark, f"{folder}/source", TRIP_SCHEMA, f"{folder}/counts", f"{folder}/checkpoint", panel_path)
     assert 1 <= max(merged_batches(spark, f"{folder}/counts").values()) < BATCHES
     assert _same(read_table(spark, f"{folder}/counts"), hourly_zone_counts(trips))
-    assert _same(read_table(spark, f"{folder}/panel"), build_panel(trips).panel)
+    if with_panel:
+        assert _same(read_table(spark, panel_path), build_panel(trips).panel)
 
 
 def test_replay_changes_no_counts_and_mends_the_panel(spark):
