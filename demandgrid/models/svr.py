@@ -9,7 +9,9 @@ the map is cheap. A linear epsilon-SVR is then fitted in that feature space:
     minimise  1/2 |w|^2 + C * sum_i max(0, |y_i - phi_i . w - b| - epsilon)
 
 Rows with the same token set and label are one weighted point, so Spark
-groups them first. The points stay distributed. Each step solves a reweighted
+groups them first. The points stay distributed, and those with one token set
+share its features: the matrix products grow with the number of different token
+sets, not with that of labels. Each step solves a reweighted
 least-squares problem (Perez-Cruz et al., 2000) from sums over all points, then
 takes the best of several step lengths, judged by the exact objective. So the
 objective falls with every step, and the fit does not depend on how the points
@@ -105,8 +107,10 @@ def pick_landmarks(rows: DataFrame, indices: str = "indices", m: int = LANDMARKS
     return [list(r[indices]) for r in chosen]
 
 
-#: Distinct points per partition; the fit is the same for any number.
+#: Distinct token sets per partition; the fit is the same for any number.
 POINTS_PER_PARTITION = 5_000
+#: So many labels take about as long as the features of one token set.
+LABELS_PER_SET = 16
 #: Values per slice when Spark adds up the partitions' sums.
 SLICE = 4096
 
@@ -122,8 +126,8 @@ INSIDE = 0.01
 @dataclass
 class PointSet:
     """Distinct (token set, label) points with row counts, spread over
-    partitions of about ``POINTS_PER_PARTITION`` points and persisted, with
-    their totals."""
+    partitions of about ``POINTS_PER_PARTITION`` token sets and persisted, with
+    their totals. All points of one token set are in the same partition."""
 
     frame: DataFrame
     rows: float
@@ -152,12 +156,12 @@ def point_set(
         .persist()
     )
     w, y = F.col("weight"), F.col("y")
-    t = grouped.agg(
-        F.count(F.lit(1)).alias("points"), F.sum(w).alias("n"), F.sum(w * y).alias("sy"), F.sum(w * y * y).alias("syy")
+    t = grouped.withColumn("_set", F.xxhash64("indices")).agg(
+        F.count(F.lit(1)).alias("points"), F.approx_count_distinct("_set").alias("sets"), F.sum(w).alias("n"), F.sum(w * y).alias("sy"), F.sum(w * y * y).alias("syy")
     ).first()
     n = float(t.n or 0.0)
-    points = int(t.points or 0)
-    frame = grouped.repartition(max(1, math.ceil(points / per_partition)), "indices", "y").persist()
+    work = int(t.sets or 0) + int(t.points or 0) / LABELS_PER_SET
+    frame = grouped.repartition(max(1, math.ceil(work / per_partition)), "indices").persist()
     frame.count()
     grouped.unpersist()
     mean = float(t.sy) / n if n else 0.0
@@ -166,7 +170,7 @@ def point_set(
 
 
 def _featured(points: PointSet, feature_map: NystroemMap) -> DataFrame:
-    """(x, y, weight) of every point, persisted; ``x`` holds its features and a last 1."""
+    """(x, y, weight) of every token set, persisted: its features and a last 1, and its points' labels and weights as lists."""
     ship_package(points.frame.sparkSession)
 
     def run(batches):
@@ -177,18 +181,21 @@ def _featured(points: PointSet, feature_map: NystroemMap) -> DataFrame:
                 column = pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * x.shape[1], pa.int32()), pa.array(x.ravel()))
                 yield pa.RecordBatch.from_arrays([column, batch["y"], batch["weight"]], ["x", "y", "weight"])
 
-    return points.frame.mapInArrow(run, "x array<double>, y double, weight double").persist()
+    labels = F.collect_list(F.struct("y", "weight")).alias("labels")
+    sets = points.frame.groupBy("indices").agg(labels).select("indices", "labels.y", "labels.weight")
+    return sets.mapInArrow(run, "x array<double>, y array<double>, weight array<double>").persist()
 
 
 def _summed(featured: DataFrame, measure) -> np.ndarray:
-    """Sum over all points of the vector ``measure(x, y, weight)``."""
+    """Sum over all points of the vector ``measure(x, at, y, weight)``; ``at`` is the row of ``x`` with a point's features."""
 
     def run(batches):
         total = 0.0
         for batch in batches:
             if batch.num_rows:
                 x = batch["x"].flatten().to_numpy().reshape(batch.num_rows, -1)
-                total = total + measure(x, batch["y"].to_numpy(), batch["weight"].to_numpy())
+                at = np.repeat(np.arange(len(x)), np.diff(batch["y"].offsets.to_numpy()))
+                total = total + measure(x, at, batch["y"].flatten().to_numpy(), batch["weight"].flatten().to_numpy())
         if np.ndim(total):
             starts = np.append(np.arange(0, len(total), SLICE), len(total))
             values = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(total))
@@ -206,14 +213,15 @@ def _normal_equations(w: np.ndarray, epsilon: np.ndarray, least: float):
     ``least`` bounds the weights: nearer to the edge of the band, a residual counts as that far away.
     """
 
-    def measure(x, y, weight):
+    def measure(x, at, y, weight):
         out = []
         for wk, eps in zip(w, epsilon):
-            r = y - x @ wk
+            r = y - (x @ wk)[at]
             outside = np.abs(r) > eps
             curve = 0.5 / np.maximum(np.abs(r - eps), least) + 0.5 / np.maximum(np.abs(r + eps), least)
             curve *= weight * np.where(outside, 1.0, INSIDE)
-            out += [((x * curve[:, None]).T @ x).ravel(), x.T @ (weight * outside * np.sign(r))]
+            curve, pull = (np.bincount(at, values, len(x)) for values in (curve, weight * outside * np.sign(r)))
+            out += [((x * curve[:, None]).T @ x).ravel(), x.T @ pull]
         return np.concatenate(out)
 
     return measure
@@ -222,10 +230,10 @@ def _normal_equations(w: np.ndarray, epsilon: np.ndarray, least: float):
 def _losses(w: np.ndarray, directions: np.ndarray, epsilon: np.ndarray):
     """For each row of ``w`` and each of ``STEPS``: the epsilon-insensitive loss after that step."""
 
-    def measure(x, y, weight):
+    def measure(x, at, y, weight):
         out = []
         for wk, d, eps in zip(w, directions, epsilon):
-            r, change = y - x @ wk, x @ d
+            r, change = y - (x @ wk)[at], (x @ d)[at]
             out += [weight @ np.maximum(np.abs(r - s * change) - eps, 0.0) for s in STEPS]
         return np.array(out)
 
@@ -295,7 +303,7 @@ def validation_r2(points: PointSet, feature_map: NystroemMap, fits: list) -> lis
         return [1.0] * len(fits)
     w = np.array([np.append(wk, b) for wk, b in fits])
     featured = _featured(points, feature_map)
-    sse = _summed(featured, lambda x, y, weight: weight @ (y[:, None] - x @ w.T) ** 2)
+    sse = _summed(featured, lambda x, at, y, weight: weight @ (y[:, None] - (x @ w.T)[at]) ** 2)
     featured.unpersist()
     least = max(1.0, points.rows * points.rms_y**2)
     if points.sst <= 1e-12 * least:

@@ -14,7 +14,7 @@ from demandgrid.models.clusters import fit_clusters
 from demandgrid.models.linear import fit_least_squares, fit_scheduled_descent_grid
 from demandgrid.models.nnr import MIX_CHUNK, _mix, predict_network, train_network
 from demandgrid.models.patterns import collect_patterns
-from demandgrid.models.svr import KERNELS, fit_svr, fit_svr_grid, nystroem, pick_landmarks, point_set, validation_r2
+from demandgrid.models.svr import KERNELS, _featured, fit_svr, fit_svr_grid, nystroem, pick_landmarks, point_set, validation_r2
 from demandgrid.models.tree import TREE_TEMPLATES, fit_tree, leaf_count, tree_nodes
 from demandgrid.operators import explain as X
 from demandgrid.operators.encode import feature_frame, fit_vocabulary, with_indices
@@ -222,6 +222,16 @@ def test_svr_reaches_the_least_objective_on_any_partitioning(linear_setup, kind,
         p_.release()
 
 
+def test_svr_computes_the_features_of_a_token_set_once(spark):
+    rows = spark.createDataFrame([([i % 2, 2], i % 50) for i in range(300)], "indices array<int>, num_pickups long")
+    points, feature_map = point_set(rows), nystroem("rbf", [[0, 2], [1, 2]], 0.5)
+    assert points.frame.count() == 50
+    featured = _featured(points, feature_map)
+    assert sorted(len(r.y) for r in featured.collect()) == [25, 25]
+    featured.unpersist()
+    points.release()
+
+
 def test_network_recovers_a_planted_signal(spark):
     """Made-up demand that depends on two tokens; the network must explain most of it on rows it has not seen."""
     rng = np.random.default_rng(17)
