@@ -23,11 +23,18 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandgrid.operators.panel import SPARSE_ZONE_THRESHOLD, hourly_zone_counts, kept_zone_ids, zero_filled_panel
+from demandgrid.operators.panel import (
+    SPARSE_ZONE_THRESHOLD,
+    hourly_zone_counts,
+    kept_zone_ids,
+    trip_zone_hours,
+    zero_filled_panel,
+)
 from demandgrid.session import cut_lineage
 from demandgrid.sources.tables import latest_commit, read_table, replace_table
 
 KEYS = ("start_datetime", "zone_id")
+PICKUP_COLUMNS = ("pickup_datetime", "pickup_latitude", "pickup_longitude")
 #: Batches that a run divides the trip files into at most. Each one rewrites the stored tables.
 BATCHES = 4
 
@@ -89,6 +96,9 @@ def stream_counts(
     checkpoint at ``checkpoint_path`` records which files each batch read, so
     a restart resumes after the last completed batch. The id that Spark keeps
     in the checkpoint names the stream, so another checkpoint is another one.
+
+    A batch arrives with every column that the stream has read, so the stream
+    itself selects the countable trips and their pickup columns.
     """
 
     def merge(df: DataFrame, batch_id: int) -> None:
@@ -99,7 +109,7 @@ def stream_counts(
         files_per_batch = max(1, math.ceil(len(spark.read.schema(schema).parquet(source).inputFiles()) / BATCHES))
     trips = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     query = (
-        trips.writeStream.foreachBatch(merge)
+        trip_zone_hours(trips).select(*PICKUP_COLUMNS).writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()

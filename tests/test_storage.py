@@ -13,6 +13,7 @@ from demandgrid.session import run_folder
 from demandgrid.sources.schemas import TRIP_SCHEMA
 from demandgrid.sources.tables import commits, read_partitions, read_table, replace_partition, replace_table
 from demandgrid.sources.text import read_panel_csv, write_panel_csv
+from demandgrid.streaming import incremental
 from demandgrid.streaming.incremental import BATCHES, merge_batch, merged_batches, stream_counts
 from tests.helpers import EXAMPLE, trip_rows, trips_frame
 
@@ -107,6 +108,23 @@ def test_many_files_come_in_few_batches(spark, with_panel):
         assert _same(read_table(spark, panel_path), build_panel(trips).panel)
 
 
+def test_stream_reads_countable_pickups_alone(spark, monkeypatch):
+    folder = run_folder(spark, "test_pickups_alone")
+    trips = trips_frame(spark, [*EXAMPLE, (2, None, 40.755, -73.975), (5, "2026-01-06 00:00:00", 0.0, 0.0)])
+    trips.coalesce(1).write.parquet(f"{folder}/source")
+    seen = []
+
+    def merge_and_note(batch, *args, **options):
+        seen.append((batch.columns, batch.count()))
+        return merge_batch(batch, *args, **options)
+
+    monkeypatch.setattr(incremental, "merge_batch", merge_and_note)
+    stream_counts(spark, f"{folder}/source", TRIP_SCHEMA, f"{folder}/counts", f"{folder}/checkpoint")
+    counted = hourly_zone_counts(trips)
+    assert seen == [(list(incremental.PICKUP_COLUMNS), counted.agg(F.sum("num_pickups")).first()[0])]
+    assert _same(read_table(spark, f"{folder}/counts"), counted)
+
+
 def test_replay_changes_no_counts_and_mends_the_panel(spark):
     folder = run_folder(spark, "test_replay")
     first, second = trips_frame(spark, EXAMPLE[:2]), trips_frame(spark, EXAMPLE[2:])
