@@ -16,16 +16,19 @@ or 32-bit ones (``wide``) if the vocabulary needs them.
 
 from __future__ import annotations
 
+import codecs
 import functools
 import hashlib
 import os
+import string
 import unicodedata
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -41,6 +44,10 @@ from demandgrid.session import run_folder, ship_package
 TOKENIZER, END = "word_bpe_49k.json", 1
 #: Documents that the dictionary is trained on at most, its size in bytes, and bytes of text in a block.
 SAMPLE, DICTIONARY_BYTES, BLOCK_BYTES = 2000, 64 << 10, 4 << 20
+#: ASCII signs that never join the letters before or after them; an apostrophe may.
+SIGNS = string.punctuation.replace("'", "")
+#: Words whose ids a worker remembers, in each of two generations.
+WORDS = 300_000
 BLOCK = (
     "file int, block int, doc_ids array<long>, n_tokens array<int>, offsets array<int>, "
     "frames binary, dictionary string, wide boolean"
@@ -48,34 +55,53 @@ BLOCK = (
 
 
 @functools.cache
-def _encoder(model: str) -> Cache:
+def _encoder(model: str) -> Callable[[str], bytes]:
     """Ids, as 32-bit integers, of a piece of text without blanks; one cache for each Python worker."""
     tokenizer = Tokenizer.from_str(model)
     merges = tokenizer.model
     pack = lambda numbers: array("I", numbers).tobytes()
-    letters = {b: letter for b, letter in byte_letters().items() if b > 127}
+    letters = "".join(letter for _, letter in sorted(byte_letters().items()))
 
-    def ids(piece: str) -> bytes:
+    def compute(piece: str) -> bytes:
         if piece.isalpha() and "\u03a3" not in piece and unicodedata.is_normalized("NFC", piece) and (low := piece.lower()).isalpha():
             # One word that normalises to its lower case (a capital sigma may not): only the merges are left to do.
-            return cache[low] if low != piece else pack([t.id for t in merges.tokenize(piece.encode().decode("latin-1").translate(letters))])
-        if piece[-1:] in (",", ".") and piece[:-1].isalpha():
-            return cache[piece[:-1]] + cache[piece[-1]]  # a sign after letters is always a token of its own
+            return cache[low] if low != piece else pack([t.id for t in merges.tokenize(codecs.charmap_decode(piece.encode(), "strict", letters)[0])])
         return pack(tokenizer.encode(piece, add_special_tokens=False).ids)
 
-    cache = Cache(ids)
-    return cache
+    def ids(piece: str) -> bytes:
+        word = piece.rstrip(SIGNS)
+        if len(word) < len(piece) and word.isalpha() and word.lower().isalpha():
+            return cache[word] + cache[piece[len(word) :]]  # signs after letters are always apart from them
+        return cache[piece]
+
+    cache = Cache(compute, WORDS)
+    return ids
+
+
+def _lower(text: str) -> str:
+    """The text in lower case, if the tokenizer sees no difference: special tokens' strings keep their case."""
+    try:
+        text.encode("latin-1")  # beyond these characters, case can depend on the neighbours
+    except UnicodeEncodeError:
+        return text
+    return text if "<|" in text else text.lower()
 
 
 def encode(texts: list[str], model: str) -> list[bytes]:
-    """Each text's ids with the end id. The tokenizer must drop white space and case, so blanks separate its pieces."""
-    cache, end = _encoder(model), np.uint32(END).tobytes()
-    out = []
-    for text in texts:
-        if "<|" not in text and text.isascii():
-            text = text.lower()  # fewer distinct pieces; special tokens' strings keep their case
-        out.append(b"".join([cache[piece] for piece in text.split(" ")]) + end)
-    return out
+    """Each text's ids with the end id. The tokenizer must drop white space and case, so blanks separate its pieces.
+
+    Each distinct piece of the texts is looked up once.
+    """
+    ids, end = _encoder(model), np.uint32(END).tobytes()
+    texts = pa.array([_lower(text).replace("\n", " ") for text in texts], pa.large_string())
+    split = pc.split_pattern(texts, " ")
+    found = split.flatten().dictionary_encode()
+    coded = pa.array([ids(piece) for piece in found.dictionary.to_numpy(zero_copy_only=False).tolist()], pa.large_binary()).take(found.indices)
+    if not len(coded):
+        return []
+    bounds = np.frombuffer(coded.buffers()[1], np.int64)[split.offsets.to_numpy()].tolist()
+    data = (coded.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+    return [data[a:b] + end for a, b in zip(bounds, bounds[1:])]
 
 
 def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str) -> None:

@@ -4,7 +4,9 @@ import tempfile
 
 from tokenizers import Tokenizer
 
-from demandgrid.llm.token_files import END, TOKENIZER, read_token_files, write_token_files
+from demandgrid.llm import token_files
+from demandgrid.llm.memory import Cache
+from demandgrid.llm.token_files import END, TOKENIZER, encode, read_token_files, write_token_files
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
@@ -27,6 +29,33 @@ def test_ids_come_back_in_order(spark):
     assert read_token_files(spark, folder, ids[9]).collect() == [r for r in found if r["doc_id"] == ids[9]]
 
 
+def test_a_word_is_merged_once_whatever_signs_follow(monkeypatch):
+    merged = []
+
+    class Noted(Cache):
+        def __init__(self, compute, *limit):
+            super().__init__(lambda piece: merged.append(piece) or compute(piece), *limit)
+
+    monkeypatch.setattr(token_files, "Cache", Noted)
+    with open(PATH, encoding="utf-8") as file:
+        model = file.read() + " "  # a text of its own, so that no other test has filled its cache
+    text = "Été word, word!! WORD...\nword; ÉTÉ. Word?\nété"
+    [coded] = encode([text], model)
+    assert [*memoryview(coded).cast("I")] == [*Tokenizer.from_file(PATH).encode(text, add_special_tokens=False).ids, END]
+    assert sorted(merged) == sorted(["word", "été", ",", "!!", "...", ";", ".", "?"])
+
+
+def test_odd_characters_are_encoded_as_the_library_does():
+    rng = random.Random(8)
+    odd = [*"aAeEhHsStT'.,!<|>_-19 \n\t\r\x1c\x85\xa0µßÀÿÉŒœΣσςİıǅʰ²½٣あ한\u0301\u0308\u0331\u0345\u2028\u212a😀", "'s", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(rng.choice(odd[: rng.choice([12, 20, 32, len(odd)])]) for _ in range(rng.randrange(30))) for _ in range(3000)]
+    with open(PATH, encoding="utf-8") as file:
+        model = file.read()
+    library = Tokenizer.from_file(PATH)
+    for text, coded in zip(texts, encode(texts, model), strict=True):
+        assert [*memoryview(coded).cast("I")] == [*library.encode(text, add_special_tokens=False).ids, END], text
+
+
 def test_empty_table(spark):
     folder = tempfile.mkdtemp() + "/tokens"
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), PATH, folder)
